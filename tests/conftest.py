@@ -45,6 +45,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.dir", checkpoints)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "16")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -154,7 +154,7 @@ def read_records(spark: SparkSession, plan: TablePlan) -> tuple[DataFrame, list[
         recs = recs.withColumn("_rescued", F.when(F.col("_malformed"), F.col(csv_lines.RAW)))
         return recs, cols, "_rescued", csv_lines.FILE
     recs = json_records.read_json_records(spark, plan.paths, plan.options.schema)
-    cols = [c for c in recs.columns if c not in (json_records.FILE, json_records.CORRUPT)]
+    cols = [c for c in recs.columns if c not in (json_records.FILE, json_records.CORRUPT, json_records.MTIME)]
     return recs, cols, None, json_records.FILE
 
 

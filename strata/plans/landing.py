@@ -138,7 +138,7 @@ def scan_json_files(spark: SparkSession, root: str, folder: str = "reseller_orde
     """Spark type and non-NULL count of every top-level field of a folder's JSON files."""
     paths = [r["path"] for r in files.list_files(spark, _folder(root, folder)).filter(F.col("ext") == "json").collect()]
     recs = json_records.read_json_records(spark, paths)
-    fields = [f for f in recs.schema.fields if f.name not in (json_records.FILE, json_records.CORRUPT)]
+    fields = [f for f in recs.schema.fields if f.name not in (json_records.FILE, json_records.CORRUPT, json_records.MTIME)]
     counts = recs.agg(*[F.count(col(f.name)).alias(f"n{i}") for i, f in enumerate(fields)])
     stack = ", ".join(f"'{_sql_str(f.name)}', '{f.dataType.simpleString()}', n{i}" for i, f in enumerate(fields))
     return counts.selectExpr(f"stack({len(fields)}, {stack}) AS (field_name, spark_type, non_null_values)")

@@ -35,6 +35,7 @@ INFER_ORDER = ("int", "bigint", "double")
 FILE = "_file"
 LINE = "_line"
 RAW = "_raw_line"
+MTIME = "_file_modified"
 BAD_FIELDS = "_bad_field_count"
 
 
@@ -71,6 +72,7 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str], recursive: bool =
         F.col("value").alias(RAW),
         F.col("_metadata.file_path").alias("_fp"),
         F.col("_metadata.file_block_start").alias("_bs"),
+        F.col("_metadata.file_modification_time").alias(MTIME),
         F.monotonically_increasing_id().alias("_rid"),
     )
     splits = raw.groupBy("_fp", "_bs").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_r0"))
@@ -87,6 +89,7 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str], recursive: bool =
         decoded_path(F.col("_fp")).alias(FILE),
         (F.col("_before") + (F.col("_rid") - F.col("_r0")) + 1).cast("int").alias(LINE),
         F.col(RAW),
+        F.col(MTIME),
     )
 
 
@@ -167,7 +170,7 @@ def bind_by_header(lines: DataFrame, layouts: list[Layout], opts: CsvOptions) ->
 
     bad = by_layout(lambda lay: F.col(f"{parsed[len(lay.names)]}._corrupt").isNotNull())
     out = records.select(
-        F.col(FILE), F.col(LINE), F.col(RAW), F.col("_header"),
+        F.col(FILE), F.col(LINE), F.col(RAW), F.col(MTIME), F.col("_header"),
         *[field_of(c).alias(c) for c in columns],
         F.coalesce(bad, F.lit(False)).alias(BAD_FIELDS),
     )
@@ -206,7 +209,8 @@ def typed_records(records: DataFrame, columns: Sequence[str], types: Mapping[str
     failed = F.col(BAD_FIELDS)
     for f in failures:
         failed = failed | f
-    return records.select(F.col(FILE), F.col(LINE), F.col(RAW), F.col("_header"), *casts, failed.alias("_malformed"))
+    return records.select(F.col(FILE), F.col(LINE), F.col(RAW), F.col(MTIME), F.col("_header"), *casts,
+                          failed.alias("_malformed"))
 
 
 def read_csv_records(
@@ -226,7 +230,9 @@ def read_csv_records(
     lines = numbered_lines(spark, paths, recursive, glob)
     layouts = read_layouts(lines, opts)
     if not layouts:
-        empty = spark.createDataFrame([], f"{FILE} string, {LINE} int, {RAW} string, _header string, _malformed boolean")
+        empty = spark.createDataFrame(
+            [], f"{FILE} string, {LINE} int, {RAW} string, {MTIME} timestamp, _header string, _malformed boolean"
+        )
         return empty, []
     bound, columns = bind_by_header(lines, layouts, opts)
     if opts.schema is not None:

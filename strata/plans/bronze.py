@@ -25,6 +25,7 @@ from strata.functions.bronze_columns import INGEST_DATE
 from strata.operators import dedupe, lineage
 from strata.operators.sinks import append_with_new_columns, qualified, write_table
 from strata.sources import csv_lines, files, json_records
+from strata.session import local_frame
 
 CSV_GLOB = "*.[cC][sS][vV]"
 JSON_GLOB = "*.[jJ][sS][oO][nN]"
@@ -114,26 +115,42 @@ def plan_tables(
             F.count(F.lit(1)).alias("n"),
             F.count(F.when(F.col("ext") == "csv", F.lit(1))).alias("csv"),
             F.max(F.col("relpath").contains("/")).alias("nested"),
-            F.sort_array(F.collect_list(F.struct("ext", "path"))).alias("files"),
         )
         .orderBy("raw_name")
         .collect()
     )
+    # File lists come back only for groups read by path: root files, file-name groups and JSON
+    # groups (whose files are split into JSON Lines and arrays); folder CSV groups are read by folder.
+    by_folder = {g["raw_name"]: naming == "folder" and bool(g["nested"]) for g in groups}
+    fmt_of = {g["raw_name"]: "csv" if g["csv"] > 0 else "json" for g in groups}
+    need_paths = [r for r, f in fmt_of.items() if f == "json" or not by_folder[r]]
+    paths: dict[str, list[str]] = {r: [] for r in need_paths}
+    if need_paths:
+        listed = (
+            named.filter(F.col("raw_name").isin(need_paths))
+            .select("raw_name", "ext", "path")
+            .orderBy("raw_name", "path")
+            .collect()
+        )
+        for row in listed:
+            if row["ext"] == fmt_of[row["raw_name"]]:
+                paths[row["raw_name"]].append(row["path"])
+    counts_kept = {
+        g["raw_name"]: (g["csv"] if fmt_of[g["raw_name"]] == "csv" else g["n"] - g["csv"]) for g in groups
+    }
     plans = []
     root_uri = root.rstrip("/")
     for g in groups:
-        fmt = "csv" if g["csv"] > 0 else "json"
-        kept = [f["path"] for f in g["files"] if f["ext"] == fmt]
-        by_folder = naming == "folder" and g["nested"]
+        raw = g["raw_name"]
         plans.append(
             TablePlan(
                 table_name=g["table_name"],
-                raw_name=g["raw_name"],
-                format=fmt,
+                raw_name=raw,
+                format=fmt_of[raw],
                 file_count=g["n"],
-                skipped_file_count=g["n"] - len(kept),
-                folder=f"{root_uri}/{g['raw_name']}" if by_folder else None,
-                paths=kept,
+                skipped_file_count=g["n"] - counts_kept[raw],
+                folder=f"{root_uri}/{raw}" if by_folder[raw] else None,
+                paths=paths.get(raw, []),
                 options=options.get(g["table_name"] or "", TableOptions()),
             )
         )
@@ -244,7 +261,7 @@ def run_bronze(
     plans = [p for p in plan_tables(spark, root, naming, options)
              if only_tables is None or p.table_name in only_tables]
     results = _each(plans, lambda p: load_table(spark, p, database, location, load_ts, mode).row(), parallelism)
-    return spark.createDataFrame(results, SUMMARY_SCHEMA)
+    return local_frame(spark, results, SUMMARY_SCHEMA)
 
 
 def _each(items, fn, parallelism: int):
@@ -283,4 +300,4 @@ def dry_run(
         return plan.table_name, (shown.schema.simpleString(), shown.limit(sample_rows).collect())
 
     previews = dict(_each([p for p in plans if p.table_name], preview, parallelism))
-    return spark.createDataFrame(rows, PLAN_SCHEMA), previews
+    return local_frame(spark, rows, PLAN_SCHEMA), previews

@@ -220,7 +220,8 @@ WITH p AS (
 ), geo AS (
   SELECT GeographyKey, EnglishCountryRegionName AS country, StateProvinceName AS state_province, City AS city
   FROM dim_geography WHERE GeographyKey IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY GeographyKey ORDER BY _ingest_ts DESC, _ingest_file_path DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY GeographyKey ORDER BY _ingest_ts DESC, _ingest_file_path DESC,
+      EnglishCountryRegionName DESC NULLS LAST, StateProvinceName DESC NULLS LAST, City DESC NULLS LAST) = 1
 )
 SELECT a.CustomerKey, first_purchase_date, last_purchase_date, orders, revenue, gross_margin,
        CASE WHEN orders > 1 THEN CAST(date_diff('day', first_purchase_date, last_purchase_date) AS DOUBLE)
@@ -264,14 +265,19 @@ _CUSTOMER_PAYLOAD = (
     "Phone, YearlyIncome, TotalChildren, GeographyKey, address, interests"
 )
 
+# Rows tied on load time and path are decided by the remaining columns, largest first, as the job does.
+_TIE_BREAK = ", ".join(f"{c.strip()} DESC NULLS LAST" for c in _CUSTOMER_PAYLOAD.split(",")[1:])
+
 TABLE_CHANGES_SQL = f"""
 WITH o AS (
   SELECT {_CUSTOMER_PAYLOAD} FROM dim_customer
   WHERE CustomerKey IS NOT NULL AND _ingest_ts < TIMESTAMPTZ '2024-01-01 00:00:00+00'
-  QUALIFY row_number() OVER (PARTITION BY CustomerKey ORDER BY _ingest_ts DESC, _ingest_file_path DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY CustomerKey ORDER BY _ingest_ts DESC, _ingest_file_path DESC,
+                             {_TIE_BREAK}) = 1
 ), n AS (
   SELECT {_CUSTOMER_PAYLOAD} FROM dim_customer WHERE CustomerKey IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY CustomerKey ORDER BY _ingest_ts DESC, _ingest_file_path DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY CustomerKey ORDER BY _ingest_ts DESC, _ingest_file_path DESC,
+                             {_TIE_BREAK}) = 1
 )
 SELECT COALESCE(n.CustomerKey, o.CustomerKey) AS CustomerKey,
        CASE WHEN o.CustomerKey IS NULL THEN 'insert' WHEN n.CustomerKey IS NULL THEN 'delete' ELSE 'update' END

@@ -18,8 +18,9 @@ from strata.functions.columns import col
 from strata.functions.names import clean_table_name, file_stem
 from strata.operators import dedupe, lineage
 from strata.operators.sinks import append_with_new_columns, qualified
-from strata.plans.bronze import CSV_GLOB, JSON_GLOB
+from strata.plans.bronze import CSV_GLOB
 from strata.sources import csv_lines, files, json_records
+from strata.session import local_frame
 
 # The schema the web-shop order files are read with when types are pinned.
 ORDER_LINE_SCHEMA = T.StructType(
@@ -126,7 +127,7 @@ def scan_without_inference(spark: SparkSession, root: str, folder: str = "Produc
     """Every column as text; counts values that keep a leading zero."""
     recs, cols = read_folder_csv(spark, root, folder, csv_lines.CsvOptions(delimiter=delimiter, infer=False))
     if not cols:
-        return spark.createDataFrame([], "column_name string, spark_type string, leading_zero_values bigint")
+        return local_frame(spark, [], "column_name string, spark_type string, leading_zero_values bigint")
     lead = [F.count(F.when(col(c).startswith("0") & (F.length(col(c)) > 1), F.lit(1))).alias(f"n{i}")
             for i, c in enumerate(cols)]
     types = {f.name: f.dataType.simpleString() for f in recs.schema.fields}
@@ -246,7 +247,7 @@ def quarantine_split(spark: SparkSession, root: str, database: str, location: st
     write_table(staged.filter(F.col(RESCUED).isNotNull()), bad_name, f"{location}/{table}_quarantine",
                 partition_by=[INGEST_DATE])
     spark.sql(f"DROP TABLE {staged_name}")
-    return spark.createDataFrame(
+    return local_frame(spark, 
         [(table, spark.table(good_name).count()), (f"{table}_quarantine", spark.table(bad_name).count())],
         "table_name string, rows bigint",
     )
@@ -283,4 +284,4 @@ def schema_merge_append(spark: SparkSession, root: str, database: str, location:
     for i, (ts, n) in added.items():
         set_count = t.filter(F.col("_ingest_ts") == lineage.load_time(ts)).agg(F.count(F.col(new_column))).collect()[0][0]
         rows.append((i, n, set_count))
-    return spark.createDataFrame(rows, "load int, rows bigint, promo_code_set bigint")
+    return local_frame(spark, rows, "load int, rows bigint, promo_code_set bigint")

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.bronze_columns import INGEST_DATE, INGEST_TS, FILE_PATH, RECORD_HASH, payload_columns
-from strata.functions.columns import col
+from strata.functions.bronze_columns import FILE_PATH, INGEST_DATE, INGEST_TS, payload_columns
 from strata.operators import dedupe, storage
 from strata.operators.sinks import qualified, write_table
-from strata.session import new_database, new_run_dir
+from strata.session import new_database, new_run_dir, local_frame
 from strata.sources import tables as src
 
 
@@ -49,7 +48,7 @@ def compact_and_cluster(spark: SparkSession, source_dir: str, max_files: int = 4
     counts = source.agg(F.count(F.lit(1)).alias("rows_in")).collect()[0]["rows_in"]
     counts_out = out.agg(F.count(F.lit(1)).alias("rows_out")).collect()[0]["rows_out"]
     max_files_seen = files.collect()[0]["m"]
-    return spark.createDataFrame(
+    return local_frame(spark, 
         [(counts, counts_out, same, max_files_seen)],
         "rows_in bigint, rows_out bigint, same_rows boolean, max_files_per_partition int",
     )
@@ -68,7 +67,7 @@ def idempotent_append(spark: SparkSession, source_dir: str, first_cutoff: str =
         added = storage.idempotent_append(batch, name, f"{run}/{src.FACT_INTERNET}")
         total = spark.table(name).count()
         rows.append((i, added, total))
-    return spark.createDataFrame(rows, "batch int, rows_added bigint, table_rows bigint")
+    return local_frame(spark, rows, "batch int, rows_added bigint, table_rows bigint")
 
 
 def silver_incremental_upsert(spark: SparkSession, source_dir: str, merge_rounds: int = 4) -> DataFrame:
@@ -132,7 +131,7 @@ def verify_tables(spark: SparkSession, database: str, names: Sequence[str],
         except Exception:
             ok = False
         rows.append((low, True, partition_col in parts, count, ok))
-    return spark.createDataFrame(rows, LOAD_VERIFICATION_SCHEMA)
+    return local_frame(spark, rows, LOAD_VERIFICATION_SCHEMA)
 
 
 def load_verification(spark: SparkSession, source_dir: str) -> DataFrame:

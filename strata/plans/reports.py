@@ -17,6 +17,7 @@ from strata.functions.columns import col
 from strata.functions.dates import date_key_month, date_key_to_date
 from strata.operators import cleaning, dedupe
 from strata.sources import tables as T
+from strata.session import local_frame
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -167,7 +168,7 @@ def drop_metadata_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver schema of fact_internet_sales: payload columns in order, then the silver stamp."""
     df = cleaning.stamp_silver(cleaning.drop_metadata_columns(T.read_table(spark, source_dir, T.FACT_INTERNET)))
     rows = [(i + 1, c) for i, c in enumerate(df.columns)]
-    return spark.createDataFrame(rows, "position int, column_name string")
+    return local_frame(spark, rows, "position int, column_name string")
 
 
 def dedupe_by_key_latest(spark: SparkSession, source_dir: str) -> DataFrame:

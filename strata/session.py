@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _fallback_root: str | None = None
 
@@ -50,3 +50,24 @@ def new_database(spark: SparkSession, label: str, location: str) -> str:
     name = f"{safe}_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+def local_frame(spark: SparkSession, rows, schema) -> DataFrame:
+    """A small driver-side result (one row per table, a listing) as a DataFrame.
+
+    The rows travel to the JVM as one Arrow batch, so reading the result
+    needs no Python worker.
+    """
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    pdf = pd.DataFrame([tuple(r) for r in rows], columns=schema.fieldNames(), dtype=object)
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        return spark.createDataFrame(pdf, schema)
+    finally:
+        spark.conf.set(key, before)

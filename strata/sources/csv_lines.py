@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from strata.functions.columns import col
 from strata.operators.sizing import broadcast_if_small
+from strata.session import local_frame
 
 MAX_LAYOUTS = 10_000
 INFER_ORDER = ("int", "bigint", "double")
@@ -129,7 +130,7 @@ def bind_by_header(lines: DataFrame, layouts: list[Layout], opts: CsvOptions) ->
     header's width.
     """
     spark = lines.sparkSession
-    layout_table = spark.createDataFrame(
+    layout_table = local_frame(spark, 
         [(lay.header, i, len(lay.names)) for i, lay in enumerate(layouts)], "_header string, _lid int, _w int"
     )
     heads = lines.filter(F.col(LINE) == 1).select(F.col(FILE), F.col(RAW).alias("_header"))
@@ -230,7 +231,7 @@ def read_csv_records(
     lines = numbered_lines(spark, paths, recursive, glob)
     layouts = read_layouts(lines, opts)
     if not layouts:
-        empty = spark.createDataFrame(
+        empty = local_frame(spark, 
             [], f"{FILE} string, {LINE} int, {RAW} string, {MTIME} timestamp, _header string, _malformed boolean"
         )
         return empty, []

@@ -9,10 +9,13 @@ metadata (path, size, modification time) is listed; everything after that
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from strata.session import local_frame
 from strata.functions.names import clean_table_name, file_extension, file_name, file_stem, first_folder
 
 MANIFEST_SCHEMA = "path string, relpath string, name string, ext string, size bigint, modified_ms bigint"
@@ -25,12 +28,34 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` at any depth, including empty and ``_``-prefixed files.
+def _list_with_arrow(root: str) -> list[tuple[str, str, int, int]] | None:
+    """One recursive listing call through pyarrow's file systems; None when the scheme is not supported."""
+    try:
+        from pyarrow import fs as pafs
+
+        uri = root
+        if uri.startswith("file:") and not uri.startswith("file://"):
+            uri = "file://" + uri[len("file:"):]
+        elif "://" not in uri:
+            uri = "file://" + os.path.abspath(uri)
+        filesystem, base = pafs.FileSystem.from_uri(uri)
+    except Exception:
+        return None
+    base = base.rstrip("/")
+    if filesystem.get_file_info(base).type == pafs.FileType.NotFound:
+        return []
+    prefix = "file:" if isinstance(filesystem, pafs.LocalFileSystem) else uri.split("://", 1)[0] + "://"
+    rows = []
+    for info in filesystem.get_file_info(pafs.FileSelector(base, recursive=True)):
+        if info.type != pafs.FileType.File:
+            continue
+        rel = info.path[len(base) + 1:]
+        mtime = int(info.mtime_ns // 1_000_000) if info.mtime_ns is not None else 0
+        rows.append((prefix + info.path, rel, int(info.size or 0), mtime))
+    return rows
 
-    ``path`` is the fully qualified, decoded path; ``relpath`` is the path
-    below the root with ``/`` separators, case kept.
-    """
+
+def _list_with_hadoop(spark: SparkSession, root: str) -> list[tuple[str, str, int, int]]:
     base, fs = _hadoop_path(spark, root)
     qualified_root = fs.makeQualified(base).toUri().getPath().rstrip("/")
     rows = []
@@ -42,7 +67,21 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
             full = p.toUri().getPath()
             rel = full[len(qualified_root) + 1:] if full.startswith(qualified_root + "/") else p.getName()
             rows.append((p.toString(), rel, st.getLen(), st.getModificationTime()))
-    df = spark.createDataFrame(rows, "path string, relpath string, size bigint, modified_ms bigint")
+    return rows
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` at any depth, including empty and ``_``-prefixed files.
+
+    ``path`` is the fully qualified, decoded path; ``relpath`` is the path
+    below the root with ``/`` separators, case kept.  The listing is one
+    recursive call (pyarrow, else the Hadoop API) and reaches Spark as an
+    Arrow batch, so no Python worker is needed to build it.
+    """
+    rows = _list_with_arrow(root)
+    if rows is None:
+        rows = _list_with_hadoop(spark, root)
+    df = local_frame(spark, rows, "path string, relpath string, size bigint, modified_ms bigint")
     name = file_name(F.col("relpath"))
     return df.select(
         "path", "relpath", name.alias("name"), file_extension(name).alias("ext"), "size", "modified_ms"

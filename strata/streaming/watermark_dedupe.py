@@ -11,12 +11,11 @@ unbounded de-duplication is the hash anti-join of the file streams.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.functions.bronze_columns import INGEST_TS, RECORD_HASH, RESCUED, payload_columns
 from strata.functions.hashing import record_hash
 from strata.operators.sinks import qualified
-from strata.session import new_database, new_run_dir
+from strata.session import new_database, new_run_dir, local_frame
 from strata.sources import tables as T
 
 
@@ -54,4 +53,4 @@ def stream_dedupe_within_watermark(spark: SparkSession, source_dir: str, delay:
     query.awaitTermination()
     kept = spark.table(name).count()
     read = spark.read.parquet(path).count()
-    return spark.createDataFrame([(read, kept, delay)], "rows_read bigint, rows_kept bigint, delay string")
+    return local_frame(spark, [(read, kept, delay)], "rows_read bigint, rows_kept bigint, delay string")

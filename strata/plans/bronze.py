@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from strata.functions.bronze_columns import INGEST_DATE
 from strata.operators import dedupe, lineage
-from strata.operators.sinks import append_with_new_columns, qualified, write_table
+from strata.operators.sinks import append_with_new_columns, qualified, set_table_metadata, write_table
 from strata.sources import csv_lines, files, json_records
 from strata.session import local_frame
 
@@ -188,6 +188,21 @@ def bronze_records(
     return df, payload
 
 
+def bronze_comment(plan: TablePlan) -> str:
+    return (f"Bronze rows of the '{plan.raw_name}' {plan.format} files: payload as landed plus lineage "
+            f"(_ingest_ts, _ingest_file_path, _ingest_file_name, _source_format), the payload hash "
+            f"_input_record_hash and p_ingest_date.")
+
+
+def bronze_properties(plan: TablePlan) -> dict[str, str]:
+    return {
+        "layer": "bronze",
+        "source_format": plan.format,
+        "partitioned_by": ",".join(plan.partition_by),
+        "dedupe_on": "_input_record_hash" if plan.options.dedupe else "none",
+    }
+
+
 @dataclass
 class LoadResult:
     table_name: str | None
@@ -225,14 +240,20 @@ def load_table(
         if df is None or df.limit(1).count() == 0:
             rows = spark.table(name).count() if exists else 0
             if mode == "overwrite" and exists:
-                spark.sql(f"TRUNCATE TABLE {name}")
+                empty = local_frame(spark, [], spark.table(name).schema)
+                write_table(empty, name, path, mode="overwrite", partition_by=plan.partition_by,
+                            comment=bronze_comment(plan), properties=bronze_properties(plan))
                 rows = 0
             return LoadResult(plan.table_name, plan.format, plan.file_count, plan.skipped_file_count, 0, rows,
                               "SKIPPED")
         if mode == "overwrite":
-            write_table(df, name, path, mode="overwrite", partition_by=plan.partition_by)
+            write_table(df, name, path, mode="overwrite", partition_by=plan.partition_by,
+                        comment=bronze_comment(plan), properties=bronze_properties(plan))
         else:
+            created = not exists
             append_with_new_columns(df, name, path, partition_by=plan.partition_by)
+            if created:
+                set_table_metadata(spark, name, bronze_comment(plan), bronze_properties(plan))
         spark.catalog.refreshTable(name)
         after = spark.table(name).count()
         return LoadResult(plan.table_name, plan.format, plan.file_count, plan.skipped_file_count, after - before,

@@ -97,11 +97,15 @@ def verify_non_empty(spark: SparkSession, name: str) -> int:
     return 1
 
 
-def gold_sales_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build, publish and return the monthly gold rollup of both sales channels."""
+def gold_sales_monthly(spark: SparkSession, source_dir: str, silver_database: str | None = None) -> DataFrame:
+    """Build, publish and return the monthly gold rollup of both sales channels.
+
+    A ``sales_base`` table in ``silver_database`` is used as the sales base
+    when it exists; otherwise the base is built from the snowflake tables.
+    """
     run = new_run_dir(spark, "gold")
     database = new_database(spark, "gold", run)
-    base = pick_sales_base(spark, None, lambda: snowflake_sales_base(spark, source_dir))
+    base = pick_sales_base(spark, silver_database, lambda: snowflake_sales_base(spark, source_dir))
     return publish_gold(spark, base, database, run)
 
 

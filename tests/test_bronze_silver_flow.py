@@ -95,3 +95,31 @@ def test_silver_steps_and_key_heuristic(spark):
     assert "_ingest_ts" not in plan.cleaned.columns and "_silver_loaded_at" in plan.cleaned.columns
     assert plan.counts() == {"rows_in": 5, "all_null_removed": 1, "null_key_removed": 1, "duplicates_removed": 1,
                              "key_duplicates_removed": 1, "rows_out": 1}
+
+
+def test_partition_override_and_none(spark, scratch):
+    root = scratch + "/land"
+    write(root, "a/x.csv", "k,region\n1,eu\n2,us\n")
+    write(root, "b/y.csv", "k\n1\n")
+    db = new_database(spark, "parts", scratch + "/db")
+    opts = {"a": bronze.TableOptions(partition_by=["region"]), "b": bronze.TableOptions(partition_by=[])}
+    bronze.run_bronze(spark, root, db, scratch + "/db", options=opts).collect()
+    parts = {t: [c.name for c in spark.catalog.listColumns(f"{db}.{t}") if c.isPartition] for t in ("a", "b")}
+    assert parts == {"a": ["region"], "b": []}
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {db}.a").collect()}
+    assert props.get("layer") == "bronze"
+    assert "Bronze rows" in (spark.catalog.getTable(f"{db}.a").description or "")
+
+
+def test_overwrite_replaces_rows(spark, scratch):
+    root = scratch + "/land"
+    write(root, "t/x.csv", "k\n1\n2\n")
+    db = new_database(spark, "ow", scratch + "/db")
+    plan = [p for p in bronze.plan_tables(spark, root) if p.table_name == "t"][0]
+    first = bronze.load_table(spark, plan, db, scratch + "/db", mode="overwrite")
+    again = bronze.load_table(spark, plan, db, scratch + "/db", mode="overwrite")
+    assert first.table_rows == again.table_rows == 2
+    by_stream = file_stream.reload_table_stream(spark, plan, root, db, scratch + "/db", scratch + "/state", 1)
+    assert by_stream == 2
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {db}.t").collect()}
+    assert props.get("layer") == "bronze"

@@ -82,6 +82,7 @@ class TablePlan:
     folder: str | None
     paths: list[str]
     options: TableOptions
+    at_root: bool = False
 
     @property
     def partition_by(self) -> list[str]:
@@ -152,6 +153,7 @@ def plan_tables(
                 folder=f"{root_uri}/{raw}" if by_folder[raw] else None,
                 paths=paths.get(raw, []),
                 options=options.get(g["table_name"] or "", TableOptions()),
+                at_root=naming == "folder" and not g["nested"],
             )
         )
     return plans
@@ -237,7 +239,7 @@ def load_table(
         df, payload = bronze_records(spark, plan, load_ts)
         exists = spark.catalog.tableExists(name)
         before = spark.table(name).count() if exists and mode == "append" else 0
-        if df is None or df.limit(1).count() == 0:
+        if df is None:
             rows = spark.table(name).count() if exists else 0
             if mode == "overwrite" and exists:
                 empty = local_frame(spark, [], spark.table(name).schema)
@@ -256,8 +258,9 @@ def load_table(
                 set_table_metadata(spark, name, bronze_comment(plan), bronze_properties(plan))
         spark.catalog.refreshTable(name)
         after = spark.table(name).count()
+        status = "OK" if after - before > 0 else "SKIPPED"
         return LoadResult(plan.table_name, plan.format, plan.file_count, plan.skipped_file_count, after - before,
-                          after, "OK")
+                          after, status)
     except Exception as exc:
         detail = "".join(traceback.format_exception_only(type(exc), exc)).strip()
         return LoadResult(plan.table_name, plan.format, plan.file_count, plan.skipped_file_count, None, None,
@@ -274,7 +277,7 @@ def run_bronze(
     load_ts: datetime.datetime | None = None,
     only_tables: Sequence[str] | None = None,
     mode: str = "append",
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Load every table group (or only ``only_tables``); one status row per table, failures included."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")

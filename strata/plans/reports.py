@@ -222,6 +222,40 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts
 
 
+def load_kind(path_col: str = FILE_PATH):
+    """'resend' for files re-sent under a ``_resend`` name, 'fix' for ``_fix`` corrections, else 'original'."""
+    p = F.col(path_col)
+    return (
+        F.when(p.rlike(r"_resend\.[^./]+$"), F.lit("resend"))
+        .when(p.rlike(r"_fix\.[^./]+$"), F.lit("fix"))
+        .otherwise(F.lit("original"))
+    )
+
+
+def resend_fix_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of both sales facts per ingest month and load kind (original, re-sent, correction).
+
+    Shows how much of each month's load repeats earlier files or corrects
+    earlier lines, and how many rows carry rescued raw text.
+    """
+    frames = []
+    for name in (T.FACT_INTERNET, T.FACT_RESELLER):
+        df = T.read_table(spark, source_dir, name)
+        rescued = col(RESCUED) if RESCUED in df.columns else F.lit(None).cast("string")
+        frames.append(df.select(
+            F.lit(name).alias("table_name"),
+            F.date_format(col(INGEST_DATE), "yyyyMM").alias("ingest_month"),
+            load_kind().alias("load_kind"),
+            F.concat_ws("#", "SalesOrderNumber", F.col("SalesOrderLineNumber").cast("string")).alias("_line"),
+            (F.col("SalesOrderNumber").isNotNull() & F.col("SalesOrderLineNumber").isNotNull()).alias("_keyed"),
+            rescued.alias("_rescued"),
+        ))
+    return _union(frames).groupBy("table_name", "ingest_month", "load_kind").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.when(F.col("_keyed"), F.col("_line"))).alias("order_lines"),
+        F.count(F.col("_rescued")).alias("rescued_rows"),
+    )
+
 # Reference SQL (DuckDB dialect) for the reports, over views named after the
 # source tables.  Tests compare the Spark reports with it.
 INTERNET_PAYLOAD_SQL = (
@@ -353,3 +387,15 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS rows, COUNT(*) > 0 AS non_empty FROM {t}"
     for t in list(T.BRONZE_TABLES) + [T.LANDED_FILES]
 )
+
+RESEND_FIX_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, strftime(p_ingest_date, '%Y%m') AS ingest_month,
+       CASE WHEN regexp_matches(_ingest_file_path, '_resend\\.[^./]+$') THEN 'resend'
+            WHEN regexp_matches(_ingest_file_path, '_fix\\.[^./]+$') THEN 'fix' ELSE 'original' END AS load_kind,
+       COUNT(*) AS rows,
+       COUNT(DISTINCT CASE WHEN SalesOrderNumber IS NOT NULL AND SalesOrderLineNumber IS NOT NULL
+                           THEN SalesOrderNumber || '#' || CAST(SalesOrderLineNumber AS VARCHAR) END) AS order_lines,
+       COUNT({rescued}) AS rescued_rows
+FROM {t} GROUP BY ALL"""
+    for t, rescued in ((T.FACT_INTERNET, "_rescued_data"), (T.FACT_RESELLER, "NULL"))
+)

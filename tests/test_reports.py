@@ -20,6 +20,7 @@ CASES = [
     (reports.dedupe_by_hash, reports.DEDUPE_BY_HASH_SQL),
     (reports.record_hash, reports.RECORD_HASH_SQL),
     (reports.table_row_counts, reports.TABLE_ROW_COUNTS_SQL),
+    (reports.resend_fix_report, reports.RESEND_FIX_REPORT_SQL),
     (customers.customer_ltv, customers.CUSTOMER_LTV_SQL),
     (customers.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
     (customers.product_hierarchy_flatten, customers.PRODUCT_HIERARCHY_FLATTEN_SQL),

@@ -123,3 +123,25 @@ def test_overwrite_replaces_rows(spark, scratch):
     assert by_stream == 2
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {db}.t").collect()}
     assert props.get("layer") == "bronze"
+
+
+def test_interval_streams_follow_landing_waves(spark, scratch):
+    root = scratch + "/land"
+    waves = [
+        lambda: write(root, "mix/a.json", '{"k": 1}\n'),  # JSON first: the table starts as JSON
+        lambda: write(root, "mix/b.csv", "k\n2\n3\n"),  # a CSV file arrives: CSV wins, JSON is skipped
+        lambda: write(root, "solo/c.csv", "k\n7\n"),
+    ]
+    db = new_database(spark, "waves", scratch + "/db")
+    out = file_stream.stream_while_landing(spark, root, db, scratch + "/db", scratch + "/state", waves,
+                                           interval="1 second", pause_seconds=0.5)
+    assert {r["table_name"]: r["rows"] for r in out.collect()} == {"mix": 2, "solo": 1}
+
+
+def test_csv_read_plan_stays_in_the_jvm(spark, scratch):
+    from strata.sources import csv_lines
+    from tests.plans import assert_no_python
+
+    write(scratch, "p/a.csv", "k,v\n1,2\n")
+    recs, _ = csv_lines.read_csv_records(spark, [scratch + "/p/a.csv"], csv_lines.CsvOptions())
+    assert_no_python(recs)

@@ -97,15 +97,3 @@ def append_with_new_columns(df: DataFrame, name: str, location: str, partition_b
     )
     _shaped(aligned, partition_by).write.format("parquet").mode("append").insertInto(name)
     spark.catalog.refreshTable(name)
-
-
-def count_rows_while_writing(df: DataFrame, label: str):
-    """Attach a row counter that is filled in by the write itself (no second pass).
-
-    Returns ``(observed_df, observation)``; read ``observation.get["rows"]``
-    after the write action.
-    """
-    from pyspark.sql import Observation
-
-    obs = Observation(label)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs

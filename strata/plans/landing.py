@@ -7,6 +7,7 @@ returns a DataFrame computed by Spark over the landed files.
 from __future__ import annotations
 
 import datetime
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +48,7 @@ def _folder(root: str, folder: str) -> str:
 def relpath_of(root: str, file_col: str) -> F.Column:
     """Path below the landing root of a decoded ``_file`` path."""
     prefix = root.rstrip("/").removeprefix("file:")
-    return F.regexp_extract(F.col(file_col), r"^(?:file:)?" + _re_escape(prefix) + "/(.*)$", 1)
-
-
-def _re_escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
+    return F.regexp_extract(F.col(file_col), r"^(?:file:)?" + re.escape(prefix) + "/(.*)$", 1)
 
 
 # ---- manifest -------------------------------------------------------------------------------

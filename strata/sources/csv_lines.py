@@ -23,7 +23,7 @@ import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,8 +77,6 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str], recursive: bool =
         F.monotonically_increasing_id().alias("_rid"),
     )
     splits = raw.groupBy("_fp", "_bs").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_r0"))
-    from pyspark.sql import Window
-
     before = F.coalesce(
         F.sum("_n").over(Window.partitionBy("_fp").orderBy("_bs").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),

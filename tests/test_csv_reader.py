@@ -76,3 +76,12 @@ def test_line_numbers_survive_file_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(got) == 20001
     assert got[1] == "k,v" and got[2] == "1,2" and got[20001] == "20000,40000"
+
+
+def test_cast_text_columns_to_narrowest(spark):
+    from strata.plans.landing import cast_to_narrowest
+
+    df = spark.createDataFrame([(" 007 ", "1.5", "x"), ("12", "2", None)], "a string, b string, c string")
+    out = cast_to_narrowest(df, ["a", "b", "c"])
+    assert {f.name: f.dataType.simpleString() for f in out.schema.fields} == {"a": "int", "b": "double", "c": "string"}
+    assert sorted(r["a"] for r in out.collect()) == [7, 12]

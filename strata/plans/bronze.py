@@ -284,7 +284,14 @@ def run_bronze(
     load_ts = load_ts or datetime.datetime.now(datetime.timezone.utc)
     plans = [p for p in plan_tables(spark, root, naming, options)
              if only_tables is None or p.table_name in only_tables]
-    results = _each(plans, lambda p: load_table(spark, p, database, location, load_ts, mode).row(), parallelism)
+    named = [p for p in plans if p.table_name]
+    results = _each(named, lambda p: load_table(spark, p, database, location, load_ts, mode).row(), parallelism)
+    unnamed = [p for p in plans if not p.table_name]
+    if unnamed:
+        # Every group whose name cleans to nothing is one failed table with an empty name.
+        fmt = "csv" if any(p.format == "csv" for p in unnamed) else "json"
+        raws = ", ".join(repr(p.raw_name) for p in unnamed)
+        results.append(("", fmt, None, None, None, None, "ERROR", f"raw names {raws} clean to an empty table name"))
     return local_frame(spark, results, SUMMARY_SCHEMA)
 
 
@@ -310,11 +317,12 @@ def dry_run(
 ) -> tuple[DataFrame, dict[str, tuple[str, list]]]:
     """Plan rows for every group without writing, plus each table's read schema and sample rows."""
     plans = plan_tables(spark, root, naming, options)
-    rows = []
-    for plan in plans:
-        status = "ERROR" if not plan.table_name else "SKIPPED"
-        counts = (plan.file_count, plan.skipped_file_count) if plan.table_name else (None, None)
-        rows.append((plan.table_name or "", plan.format, *counts, plan.partition_by, plan.delimiter, status))
+    rows = [(p.table_name, p.format, p.file_count, p.skipped_file_count, p.partition_by, p.delimiter, "SKIPPED")
+            for p in plans if p.table_name]
+    unnamed = [p for p in plans if not p.table_name]
+    if unnamed:
+        fmt = "csv" if any(p.format == "csv" for p in unnamed) else "json"
+        rows.append(("", fmt, None, None, list(DEFAULT_PARTITION_BY), "," if fmt == "csv" else None, "ERROR"))
 
     def preview(plan: TablePlan):
         recs, payload, _, _ = read_records(spark, plan)

@@ -8,7 +8,6 @@ several tasks) so each partition gets few, well-filled files.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,14 +97,3 @@ def append_with_new_columns(df: DataFrame, name: str, location: str, partition_b
     )
     _shaped(aligned, partition_by).write.format("parquet").mode("append").insertInto(name)
     spark.catalog.refreshTable(name)
-
-
-def observe_rows(df: DataFrame, label: str = "rows") -> tuple[DataFrame, "Observation"]:
-    """Attach a row counter that the write itself fills in, so no second pass counts the rows.
-
-    Read ``observation.get["rows"]`` after the action that consumes the returned DataFrame.
-    """
-    from pyspark.sql import Observation
-
-    obs = Observation(f"{label}_{uuid.uuid4().hex[:12]}")
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs

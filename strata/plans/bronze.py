@@ -23,7 +23,13 @@ from pyspark.sql import types as T
 
 from strata.functions.bronze_columns import INGEST_DATE
 from strata.operators import dedupe, lineage
-from strata.operators.sinks import append_with_new_columns, qualified, set_table_metadata, write_table
+from strata.operators.sinks import (
+    append_with_new_columns,
+    observe_rows,
+    qualified,
+    set_table_metadata,
+    write_table,
+)
 from strata.sources import csv_lines, files, json_records
 from strata.session import local_frame
 
@@ -248,6 +254,7 @@ def load_table(
                 rows = 0
             return LoadResult(plan.table_name, plan.format, plan.file_count, plan.skipped_file_count, 0, rows,
                               "SKIPPED")
+        df, written = observe_rows(df, f"bronze_{plan.table_name}")
         if mode == "overwrite":
             write_table(df, name, path, mode="overwrite", partition_by=plan.partition_by,
                         comment=bronze_comment(plan), properties=bronze_properties(plan))
@@ -257,10 +264,10 @@ def load_table(
             if created:
                 set_table_metadata(spark, name, bronze_comment(plan), bronze_properties(plan))
         spark.catalog.refreshTable(name)
-        after = spark.table(name).count()
-        status = "OK" if after - before > 0 else "SKIPPED"
-        return LoadResult(plan.table_name, plan.format, plan.file_count, plan.skipped_file_count, after - before,
-                          after, status)
+        added = int(written.get.get("rows", 0))
+        status = "OK" if added > 0 else "SKIPPED"
+        return LoadResult(plan.table_name, plan.format, plan.file_count, plan.skipped_file_count, added,
+                          before + added, status)
     except Exception as exc:
         detail = "".join(traceback.format_exception_only(type(exc), exc)).strip()
         return LoadResult(plan.table_name, plan.format, plan.file_count, plan.skipped_file_count, None, None,

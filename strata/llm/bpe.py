@@ -31,7 +31,7 @@ from strata.sources.tables import read_table
 
 #: How the vocabulary's pre-tokenizer parts a text: contractions, words, numbers, other signs, white space.
 PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^{rest}]+|{S}+(?![^{space}])|{S}+"
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 NEVER = 1 << 60
 
 
@@ -78,6 +78,23 @@ class Remembered(dict):
         return value
 
 
+class TokenTable:
+    """Bytes of all tokens end to end, with the place of each."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in tokens], dtype=np.int64)])
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: bytes) -> str:
+        """Text of packed token ids; bytes that are no UTF-8 become replacement characters."""
+        tokens = np.frombuffer(ids, "<u4")
+        start = self.offsets[tokens]
+        size = self.offsets[tokens + 1] - start
+        ends = np.cumsum(size)
+        at = np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
+        return self.bytes[at].tobytes().decode("utf-8", "replace")
+
+
 class Tokenizer:
     """Encoder and decoder for a byte-level BPE vocabulary in the ``tokenizers`` JSON format."""
 
@@ -116,8 +133,8 @@ class Tokenizer:
         self.automaton.make_automaton()
         for token, i in self.added.items():
             tokens[i] = token.encode()
-        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in tokens], dtype=np.int64)])
-        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.table = TokenTable(tokens)
+        self.decode = self.table.decode
         self.sizes = [len(t) for t in tokens]
         self.packed = [i.to_bytes(4, "little") for i in range(size)]
 
@@ -152,7 +169,7 @@ class Tokenizer:
 
     def _shorter_prefix(self, token: int) -> int | None:
         """The longest of the shorter tokens that ``token`` starts with."""
-        text = self.bytes[self.offsets[token] : self.offsets[token + 1]].tobytes().decode("latin-1")
+        text = self.table.bytes[self.table.offsets[token] : self.table.offsets[token + 1]].tobytes().decode("latin-1")
         return next((self.ids[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ids), None)
 
     def _encode_piece(self, piece: str) -> bytes:
@@ -190,15 +207,6 @@ class Tokenizer:
             for part in self.parts.split(text)
         )
 
-    def decode(self, ids: bytes) -> str:
-        """Text of packed token ids; bytes that are no UTF-8 become replacement characters."""
-        tokens = np.frombuffer(ids, "<u4")
-        start = self.offsets[tokens]
-        size = self.offsets[tokens + 1] - start
-        ends = np.cumsum(size)
-        at = np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
-        return self.bytes[at].tobytes().decode("utf-8", "replace")
-
 
 def load(path: str | None = None) -> Tokenizer:
     """The tokenizer in a JSON file, by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``."""
@@ -220,7 +228,7 @@ def encoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[Column], Col
 
 def decoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[Column], Column]:
     """A function of a column of packed token ids giving their text; a null gives an empty one."""
-    shared = spark.sparkContext.broadcast(tokenizer)
+    shared = spark.sparkContext.broadcast(tokenizer.table)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

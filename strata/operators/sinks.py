@@ -11,8 +11,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.columns import col, quote
 
@@ -72,11 +73,74 @@ def _escape(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
+_WHOLE = (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType())
+
+
+def wider_type(a: T.DataType, b: T.DataType) -> T.DataType:
+    """The narrowest type that keeps the values of both: numbers before text, structs and arrays by their parts."""
+    if a == b or isinstance(b, T.NullType):
+        return a
+    if isinstance(a, T.NullType):
+        return b
+    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+        other = {f.name: f.dataType for f in b.fields}
+        fields = [T.StructField(f.name, wider_type(f.dataType, other.get(f.name, f.dataType))) for f in a.fields]
+        return T.StructType(fields + [T.StructField(f.name, f.dataType) for f in b.fields if f.name not in a.names])
+    if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
+        return T.ArrayType(wider_type(a.elementType, b.elementType))
+    if a in _WHOLE and b in _WHOLE:
+        return max(a, b, key=_WHOLE.index)
+    if isinstance(a, T.FractionalType | T.IntegralType) and isinstance(b, T.FractionalType | T.IntegralType):
+        sizes = [(t.precision - t.scale, t.scale) if isinstance(t, T.DecimalType) else (19, 0) for t in (a, b) if isinstance(t, T.DecimalType) or t in _WHOLE]
+        whole, scale = (max(x) for x in zip(*sizes)) if sizes else (0, 0)
+        return T.DecimalType(whole + scale, scale) if len(sizes) == 2 and whole + scale <= 38 else T.DoubleType()
+    return T.TimestampType() if {type(a), type(b)} == {T.DateType, T.TimestampType} else T.StringType()
+
+
+def as_type(value: Column, old: T.DataType, new: T.DataType) -> Column:
+    """``value`` of type ``old`` in the wider type ``new``; fields it lacks are NULL."""
+    if old == new:
+        return value
+    if isinstance(old, T.StructType) and isinstance(new, T.StructType):
+        held = {f.name: f.dataType for f in old.fields}
+        parts = [(as_type(value.getField(f.name), held[f.name], f.dataType) if f.name in held else F.lit(None).cast(f.dataType)).alias(f.name) for f in new.fields]
+        return F.when(value.isNotNull(), F.struct(*parts))
+    if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
+        return F.transform(value, lambda x: as_type(x, old.elementType, new.elementType))
+    if isinstance(new, T.StringType) and isinstance(old, T.StructType | T.ArrayType | T.MapType):
+        return F.to_json(value)
+    return value.cast(new)
+
+
+def as_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    held = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*[(as_type(col(f.name), held[f.name], f.dataType) if f.name in held else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
+def widen_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
+    """Rewrite a table in wider types to a folder of its own beside the old one, and point its entry there."""
+    old = spark.table(name)
+    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect() if r["key"] == "comment" or "." not in r["key"]}
+    path = f"{location.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+    writer = _shaped(as_schema(old, schema), parts).write.format("parquet")
+    (writer.partitionBy(*parts) if parts else writer).save(path)
+    spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    by = f" PARTITIONED BY ({', '.join(map(quote, parts))})" if parts else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{by} LOCATION '{_escape(path)}'")
+    if parts:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    set_table_metadata(spark, name, None, {k: v for k, v in properties.items() if k != "transient_lastDdlTime"})
+
+
 def append_with_new_columns(df: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()) -> None:
     """Append ``df`` to table ``name``, first widening the table by any new columns.
 
     Columns the table lacks are added in place (older rows read them as
-    NULL); columns ``df`` lacks are filled with NULL; values bind by name.
+    NULL); columns ``df`` lacks are filled with NULL; values bind by name.  If
+    a column's new values do not fit its type, the table is rewritten in the
+    wider one first.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
@@ -89,13 +153,11 @@ def append_with_new_columns(df: DataFrame, name: str, location: str, partition_b
         cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in new_fields)
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
         target = spark.table(name)
-    incoming = {f.name for f in df.schema.fields}
-    aligned = df.select(
-        *[
-            (col(f.name) if f.name in incoming else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in target.schema.fields
-        ]
-    )
+    incoming = {f.name: f.dataType for f in df.schema.fields}
+    schema = T.StructType([T.StructField(f.name, wider_type(f.dataType, incoming.get(f.name, f.dataType))) for f in target.schema.fields])
+    if [f.dataType.simpleString() for f in schema.fields] != [f.dataType.simpleString() for f in target.schema.fields]:
+        widen_table(spark, name, location, schema)
+    aligned = as_schema(df, schema)
     _shaped(aligned, partition_by).write.format("parquet").mode("append").insertInto(name)
     spark.catalog.refreshTable(name)
 

@@ -271,7 +271,7 @@ def load_table(
     except Exception as exc:
         detail = "".join(traceback.format_exception_only(type(exc), exc)).strip()
         return LoadResult(plan.table_name, plan.format, plan.file_count, plan.skipped_file_count, None, None,
-                          "ERROR", detail[:2000])
+                          "ERROR", detail)
 
 
 def run_bronze(

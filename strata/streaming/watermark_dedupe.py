@@ -4,7 +4,8 @@
 forgets the hash once the watermark (latest ``_ingest_ts`` seen minus the
 delay) passes it, so the state store holds only the hashes of the last
 ``delay`` of loads: a copy that arrives later than that is kept again.
-This suits re-sends that happen soon after the original load; exact,
+Rows older than the watermark are dropped unseen, so the delay must be longer
+than loads arrive late.  This suits re-sends that happen soon after the original load; exact,
 unbounded de-duplication is the hash anti-join of the file streams.
 """
 
@@ -34,11 +35,11 @@ def stream_dedupe_within_watermark(spark: SparkSession, source_dir: str, delay:
     """
     path = T.table_path(source_dir, T.FACT_INTERNET)
     schema = spark.read.parquet(path).schema
-    # A file stream watches a folder; the glob keeps it to this table's file(s).
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{T.FACT_INTERNET}.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    source = reader.parquet(source_dir)
+    # As a pattern the path may be one file or a folder of part files.
+    source = reader.parquet(f"{path[:-1]}[{path[-1]}]")
     run = new_run_dir(spark, "watermark")
     db = new_database(spark, "bronze", run)
     name = qualified(db, "fact_internet_sales_dedup")

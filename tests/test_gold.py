@@ -15,7 +15,6 @@ CASES = [
     (gold.monthly_gross_margin, gold.MONTHLY_GROSS_MARGIN_SQL),
     (gold.monthly_avg_order_value, gold.MONTHLY_AVG_ORDER_VALUE_SQL),
     (gold.gold_monthly_top10, gold.GOLD_MONTHLY_TOP10_SQL),
-    (gold.customer_sales_summary, gold.CUSTOMER_SALES_SUMMARY_SQL),
     (gold.sales_base_union, gold.SALES_BASE_SQL),
 ]
 
@@ -51,3 +50,11 @@ def test_prebuilt_sales_base_is_used(spark, small_dir, scratch):
     write_table(base, qualified(db, "SALES_BASE"), f"{scratch}/sales_base")
     picked = gold.pick_sales_base(spark, db, lambda: None)
     assert picked.count() == 5
+
+
+def test_customer_summary_of_a_few_lines(spark, scratch):
+    rows = [(7, "A", 20240105, 2, 10.0, 4.0), (7, "A", 20240105, 1, 5.5, None), (7, "B", 20240301, -1, -5.5, 2.0), (None, "C", None, None, None, None)]
+    lines = spark.createDataFrame(rows, "CustomerKey long, SalesOrderNumber string, OrderDateKey int, OrderQuantity int, SalesAmount double, TotalProductCost double")
+    lines.selectExpr("* except (SalesAmount, TotalProductCost)", "cast(SalesAmount as decimal(18,2)) SalesAmount", "cast(TotalProductCost as decimal(18,4)) TotalProductCost").write.parquet(f"{scratch}/fact_internet_sales.parquet")
+    found = [tuple(None if v is None else float(v) for v in r) for r in gold.customer_sales_summary(spark, scratch).collect()]
+    assert sorted(found, key=str) == sorted([(7.0, 10.0, 2.0, 2.0, 6.0, 20240105.0, 20240301.0), (None, None, None, 1.0, None, None, None)], key=str)

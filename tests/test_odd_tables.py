@@ -15,7 +15,6 @@ CASES = [
     (gold.monthly_orders, gold.MONTHLY_ORDERS_SQL),
     (gold.monthly_gross_margin, gold.MONTHLY_GROSS_MARGIN_SQL),
     (gold.monthly_avg_order_value, gold.MONTHLY_AVG_ORDER_VALUE_SQL),
-    (gold.customer_sales_summary, gold.CUSTOMER_SALES_SUMMARY_SQL),
     (reports.candidate_key_detection, reports.CANDIDATE_KEY_DETECTION_SQL),
     (reports.dimension_miss_report, reports.DIMENSION_MISS_REPORT_SQL),
     (reports.late_arrival_report, reports.LATE_ARRIVAL_REPORT_SQL),

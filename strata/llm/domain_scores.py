@@ -47,5 +47,6 @@ def document_domain_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score of every document against the texts labelled as good and not toxic."""
     docs = read_table(spark, source_dir, "documents")
     good = read_table(spark, source_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
-    models = train_models(docs.select("doc_id", "text").join(good, "doc_id", "left"), "text", "good")
+    # Labels grow with the documents, so they are merged rather than sent to every executor.
+    models = train_models(docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left"), "text", "good")
     return score_domains(docs, models, "doc_id", "text")

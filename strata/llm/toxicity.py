@@ -132,7 +132,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     draw = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(1_000_000)) / 1e6
     share = F.when(F.col("toxic") == 1, per_class / max(sizes.get(1, 1), per_class)).otherwise(per_class / max(sizes.get(0, 1), per_class))
     picked = labels.withColumn("place", draw / share).where("place < 1")
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null").join(picked, "key").groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("place").alias("place")).cache()
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null").join(F.broadcast(picked), "key").groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("place").alias("place")).cache()
     try:
         totals = {r["toxic"]: r["count"] for r in rows.where("place >= 0.3").groupBy("toxic").count().collect()}
         strings = count_strings(rows.where("place >= 0.3")).where("toxic + ordinary >= 5").toPandas()

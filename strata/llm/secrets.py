@@ -84,8 +84,9 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner
     live = ownership(found).where(F.col("owners") <= most_owners).select("hash")
     candidates = found.select("key", "digest", F.explode(F.filter("spans", lambda s: s["kind"] == 3)).alias("s"))
     owned = candidates.join(live, F.xxhash64("s.value") == live["hash"]).groupBy("key", "digest").agg(F.collect_set("s").alias("owned"))
-    both = found.select("key", "digest", F.filter("spans", lambda s: s["kind"] < 3).alias("plain")).join(owned, ["key", "digest"], "left")
-    return both.select("key", "digest", F.when(F.col("owned").isNull(), F.col("plain")).otherwise(F.array_sort(F.concat("plain", "owned"))).alias("spans"))
+    plain = found.select("key", "digest", F.filter("spans", lambda s: s["kind"] < 3).alias("plain"))
+    both = plain.join(owned, plain["key"].eqNullSafe(owned["key"]) & (plain["digest"] == owned["digest"]), "left")
+    return both.select(plain["key"], plain["digest"], F.when(F.col("owned").isNull(), F.col("plain")).otherwise(F.array_sort(F.concat("plain", "owned"))).alias("spans"))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -104,7 +105,7 @@ def masked(text: Column, spans: Column) -> Column:
 def mask_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
     """The documents with the secrets in their texts masked; all other columns stay as they are."""
     found = find_secrets(docs, key, text, owner, key).where(F.size("spans") > 0).select(F.col("key").alias("_key"), F.col("digest").alias("_digest"), F.col("spans").alias("_spans")).dropDuplicates(["_key", "_digest"])
-    joined = docs.join(found, (docs[key] == found["_key"]) & (F.xxhash64(docs[text]) == found["_digest"]), "left")
+    joined = docs.join(found, docs[key].eqNullSafe(found["_key"]) & (F.xxhash64(docs[text]) == found["_digest"]), "left")
     new = F.when(F.col("_spans").isNull(), docs[text]).otherwise(masked(docs[text], F.col("_spans")))
     return joined.select(*[new.alias(c) if c == text else docs[c] for c in docs.columns])
 

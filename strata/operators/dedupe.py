@@ -54,7 +54,7 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] =
 
 def with_record_hash(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add (or recompute) ``_input_record_hash`` over the given columns."""
-    return df.withColumn(RECORD_HASH, record_hash(columns))
+    return df.withColumn(RECORD_HASH, record_hash(df.schema, columns))
 
 
 def dedupe_by_hash(df: DataFrame, keep_latest: bool = False) -> DataFrame:

@@ -63,6 +63,6 @@ def add_lineage(
     )
     return staged.select(
         *[col(c) for c in staged.columns],
-        record_hash(hashed).alias(RECORD_HASH),
+        record_hash(staged.schema, hashed).alias(RECORD_HASH),
         utc_date(F.col(INGEST_TS)).alias(INGEST_DATE),
     )

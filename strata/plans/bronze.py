@@ -329,7 +329,8 @@ def dry_run(
     unnamed = [p for p in plans if not p.table_name]
     if unnamed:
         fmt = "csv" if any(p.format == "csv" for p in unnamed) else "json"
-        rows.append(("", fmt, None, None, list(DEFAULT_PARTITION_BY), "," if fmt == "csv" else None, "ERROR"))
+        files_of = [sum(n) for n in zip(*[(p.file_count, p.skipped_file_count) for p in unnamed])]
+        rows.append(("", fmt, *files_of, list(DEFAULT_PARTITION_BY), "," if fmt == "csv" else None, "ERROR"))
 
     def preview(plan: TablePlan):
         recs, payload, _, _ = read_records(spark, plan)

@@ -197,14 +197,10 @@ def record_hash(spark: SparkSession, source_dir: str) -> DataFrame:
     df = T.read_table(spark, source_dir, T.FACT_RESELLER)
     payload = payload_columns(df)
     hashed = dedupe.with_record_hash(df, payload)
-    per_payload = hashed.groupBy(*[col(c) for c in payload]).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_input_record_hash").alias("h")
-    )
-    per_hash = per_payload.groupBy("h").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("payloads"))
-    return per_hash.agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        F.sum("payloads").cast("bigint").alias("distinct_payloads"),
-        F.count(F.lit(1)).alias("distinct_hashes"),
+    return hashed.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(*[col(c) for c in payload])).alias("distinct_payloads"),
+        F.count_distinct("_input_record_hash").alias("distinct_hashes"),
     )
 
 

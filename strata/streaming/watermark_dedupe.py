@@ -23,7 +23,7 @@ from strata.sources import tables as T
 def dedupe_within(stream: DataFrame, delay: str, event_time: str = INGEST_TS) -> DataFrame:
     """Drop rows whose payload hash was seen within ``delay`` of event time (bounded state)."""
     payload = payload_columns(stream) + ([RESCUED] if RESCUED in stream.columns else [])
-    hashed = stream.withColumn(RECORD_HASH, record_hash(payload))
+    hashed = stream.withColumn(RECORD_HASH, record_hash(stream.schema, payload))
     return hashed.withWatermark(event_time, delay).dropDuplicatesWithinWatermark([RECORD_HASH])
 
 

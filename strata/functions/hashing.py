@@ -42,7 +42,7 @@ def canonical(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.IntegralType | T.BooleanType):
         return value.cast("string")
     if isinstance(kind, T.StructType) and kind.fields:
-        return F.when(value.isNotNull(), F.struct(*[canonical(value.getField(f.name), f.dataType).alias(f.name) for f in kind.fields]))
+        return F.when(value.isNotNull(), F.struct(*[canonical(value.getField(f.name), f.dataType).alias(f.name) for f in sorted(kind.fields, key=lambda f: f.name)]))
     if isinstance(kind, T.ArrayType):
         return F.transform(value, lambda x: canonical(x, kind.elementType))
     return value

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import col, quote
+from strata.functions.hashing import canonical
 
 
 def qualified(database: str, table: str) -> str:
@@ -98,7 +99,10 @@ def wider_type(a: T.DataType, b: T.DataType) -> T.DataType:
 
 
 def as_type(value: Column, old: T.DataType, new: T.DataType) -> Column:
-    """``value`` of type ``old`` in the wider type ``new``; fields it lacks are NULL."""
+    """``value`` of type ``old`` in the wider type ``new``; fields it lacks are NULL.
+
+    A whole number that became a fraction on the way is text like ``17`` again.
+    """
     if old == new:
         return value
     if isinstance(old, T.StructType) and isinstance(new, T.StructType):
@@ -109,6 +113,8 @@ def as_type(value: Column, old: T.DataType, new: T.DataType) -> Column:
         return F.transform(value, lambda x: as_type(x, old.elementType, new.elementType))
     if isinstance(new, T.StringType) and isinstance(old, T.StructType | T.ArrayType | T.MapType):
         return F.to_json(value)
+    if isinstance(new, T.StringType) and isinstance(old, T.FloatType | T.DoubleType):
+        return canonical(value, old)
     return value.cast(new)
 
 

@@ -113,12 +113,15 @@ def train_dictionaries(counts: pd.DataFrame, n_toxic: int, n_ordinary: int) -> t
     return _content(typical(toxic, ordinary)) + usual, _content(typical(ordinary, toxic)) + usual
 
 
-def calibrate(gains: np.ndarray, toxic: np.ndarray) -> float:
-    """The gain, between two whole numbers, that parts toxic from ordinary texts with the highest F1."""
+def calibrate(gains: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
+    """The gain, between two whole numbers, that parts toxic from ordinary texts with the highest F1.
+
+    Each text counts as many times as its weight says.
+    """
     steps = np.arange(1, max(2, gains.max(initial=0) + 1)) - 0.5
-    hits = np.array([(toxic & (gains > t)).sum() for t in steps])
-    picked = np.array([(gains > t).sum() for t in steps])
-    return float(steps[np.argmax(2 * hits / np.maximum(picked + toxic.sum(), 1))])
+    hits = np.array([weights[toxic & (gains > t)].sum() for t in steps])
+    picked = np.array([weights[gains > t].sum() for t in steps])
+    return float(steps[np.argmax(2 * hits / np.maximum(picked + weights[toxic].sum(), 1))])
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", per_class: int = 4000) -> Dictionaries:
@@ -126,19 +129,22 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
     Copies of a text count once.  A string is typical of a class if more than
     ``COMMON`` of its texts have it, ``TYPICAL`` times the other class's share.
+    The threshold fits the mix of all labelled texts: a picked text stands for
+    those of its class that were not picked.
     """
     labels = labels.where(F.col(toxic).isNotNull()).select(F.col(key).alias("key"), (F.col(toxic) == 1).cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     draw = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(1_000_000)) / 1e6
-    share = F.when(F.col("toxic") == 1, per_class / max(sizes.get(1, 1), per_class)).otherwise(per_class / max(sizes.get(0, 1), per_class))
-    picked = labels.withColumn("place", draw / share).where("place < 1")
+    shares = [per_class / max(sizes.get(k, 1), per_class) for k in (0, 1)]
+    picked = labels.withColumn("place", draw / F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])).where("place < 1")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null").join(F.broadcast(picked), "key").groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("place").alias("place")).cache()
     try:
         totals = {r["toxic"]: r["count"] for r in rows.where("place >= 0.3").groupBy("toxic").count().collect()}
         strings = count_strings(rows.where("place >= 0.3")).where("toxic + ordinary >= 5").toPandas()
         parts = train_dictionaries(strings, totals.get(1, 0), totals.get(0, 0))
         held = rows.where("place < 0.3").select("toxic", gain(Dictionaries(*parts, 1.0))(F.col("text")).alias("gain")).toPandas()
-        return Dictionaries(*parts, calibrate(held["gain"].to_numpy(float), held["toxic"].to_numpy(int) == 1))
+        toxic = held["toxic"].to_numpy(int)
+        return Dictionaries(*parts, calibrate(held["gain"].to_numpy(float), toxic == 1, 1 / np.array(shares)[toxic]))
     finally:
         rows.unpersist()
 

@@ -63,6 +63,15 @@ def test_toxic_strings_give_texts_away(spark):
     assert [r["s"] for r in odd.collect()] == [0.0, 0.0]
 
 
+def test_threshold_fits_the_true_mix_at_every_sample_size(spark, monkeypatch):
+    # Here a text gains one byte for each exclamation mark; a tenth of the ordinary texts have one.
+    monkeypatch.setattr(toxicity, "gain", lambda _: lambda text: F.length(F.regexp_extract(text, "!*$", 0)).cast("double"))
+    rnd = random.Random(8)
+    rows = [(i, f"text {i}" + "!" * (rnd.randint(1, 6) if i % 10 == 0 else int(rnd.random() < 0.1)), int(i % 10 == 0)) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert [toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"), per_class=n).threshold for n in (8000, 800)] == [1.5, 1.5]
+
+
 def test_no_labels_give_no_toxic_texts(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     learned = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))

@@ -1,46 +1,132 @@
 """Scores of how much a text is like a target domain: cross-entropy differences.
 
-A target and a background model are fitted alike, over one shared vocabulary
-of character n-grams: the first on the texts labelled as good, the second on
-all others.  A document's score is the mean, over its characters, of the loss
-under the target model less the loss under the background model, in bits.
-Lower scores are closer to the target.
-
-Every text adds to the counts.  A null or a text without letters has no
-losses and no score.  If one of the domains has no text there is nothing to
-compare, and no document gets a score.
+Words and pairs of neighbouring words are counted over all texts, once for the
+target, the texts labelled as good, and once for the background, all others.
+The counts stay a table, as they grow with the corpus.  Each domain's model
+gives an n-gram its share of the domain's n-grams, mixed with its share of the
+whole corpus, so both models know the same vocabulary.  A document's score is
+the mean loss of its n-grams under the target model less that under the
+background model, in bits.  Lower scores are closer to the target.
+
+A document's own n-grams are left out of its domain's counts when it is
+scored; else every text would look like the domain it was counted in.
+
+Words are runs of digits, letters and non-ASCII characters; A-Z count as a-z.
+A null or a text without words has no losses and no score.  If one of the
+domains has no words there is nothing to compare, and no document gets a score.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.language_id import LanguageModels, count_ngrams, entropies
+from strata.llm.storage import written
+from strata.llm.text_arrays import byte_values, runs, slices, utf8, words
 from strata.sources.tables import read_table
 
-BACKGROUND, TARGET = "background", "target"
+SHARED = 0.5
+BLOCK_BYTES = 8_000_000
+BATCH_ROWS = 200_000
+GRAMS = "is_target boolean, gram long, total long, documents array<long>, counts array<int>"
+
+_INSIDE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+_VALUES = byte_values(bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode()))
 
 
-def train_models(docs: DataFrame, text: str, is_target: str) -> LanguageModels | None:
-    """The two models, from the counts of all texts; None if one of them has nothing to learn from.
+class DomainCounts(NamedTuple):
+    """``(gram, target, background)`` of every n-gram seen twice or more, and the number of n-grams in each domain."""
 
-    Only the counts of different n-grams come to the driver: some hundred
-    thousand for an alphabet, whatever the number of texts.
+    table: DataFrame
+    target: int
+    background: int
+
+
+def find_ngrams(docs: DataFrame) -> DataFrame:
+    """N-grams of ``(is_target, document, text)``: for each block of texts one row an n-gram, with the documents that have it.
+
+    So an n-gram that every text has makes no more rows than there are blocks.
     """
-    rows = docs.select(F.when(F.col(is_target), TARGET).otherwise(BACKGROUND).alias("domain"), F.col(text).alias("text"))
-    counts = count_ngrams(rows, "domain", "text").toPandas()
-    return LanguageModels(counts) if counts["lang"].nunique() == 2 else None
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for is_target in pc.unique(batch.column(0)).to_pylist():
+                mine = batch.filter(pc.equal(batch.column(0), is_target))
+                documents = mine.column(1).to_numpy()
+                data, offsets = utf8(mine.column(2))
+                for first, last in slices(offsets, BLOCK_BYTES):
+                    found = words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], _INSIDE, _VALUES)
+                    if not len(found.key):
+                        continue
+                    inside = found.text[1:] == found.text[:-1]
+                    gram = np.concatenate([found.key, runs(found.key, 2)[inside]])
+                    text = np.concatenate([found.text, found.text[1:][inside]])
+                    order = np.argsort(gram, kind="stable")  # texts stay in order
+                    gram, text = gram[order], text[order]
+                    at = np.flatnonzero(np.append(True, (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])))
+                    n = np.diff(np.append(at, len(gram)))
+                    gram, text = gram[at], text[at]
+                    start = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+                    bounds = pa.array(np.append(start, len(gram)), pa.int32())
+                    rows = pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(start), is_target)), pa.array(gram[start].view(np.int64)), pa.array(np.add.reduceat(n, start), pa.int64()),
+                        pa.ListArray.from_arrays(bounds, pa.array(documents[first:last][text])), pa.ListArray.from_arrays(bounds, pa.array(n, pa.int32())),
+                    ], ["is_target", "gram", "total", "documents", "counts"])
+                    for i in range(0, len(start), BATCH_ROWS):
+                        yield rows.slice(i, BATCH_ROWS)
+
+    return docs.select("is_target", "document", "text").mapInArrow(find, GRAMS)
 
-def score_domains(docs: DataFrame, models: LanguageModels | None, key: str, text: str) -> DataFrame:
-    """``(key, target_bits, background_bits, difference)`` for every document."""
+
+def train_models(docs: DataFrame, text: str, is_target: str) -> DomainCounts | None:
+    """The n-gram counts of all texts; None if one of the domains has nothing to learn from."""
+    rows = docs.select(F.coalesce(F.col(is_target), F.lit(False)).alias("is_target"), F.lit(0).cast("long").alias("document"), F.col(text).alias("text"))
+    within = lambda domain: F.sum(F.when(domain, F.col("total")).otherwise(0))
+    counts = find_ngrams(rows).groupBy("gram").agg(within(F.col("is_target")).alias("target"), within(~F.col("is_target")).alias("background"))
+    counts = written(counts, "domain counts")
+    target, background = counts.agg(F.sum("target"), F.sum("background")).first()
+    return DomainCounts(counts.where("target + background > 1"), target, background) if target and background else None
+
+
+def score_domains(docs: DataFrame, models: DomainCounts | None, key: str, text: str, is_target: DataFrame | None = None) -> DataFrame:
+    """``(key, target_bits, background_bits, difference)`` for every document.
+
+    ``is_target`` holds the keys of the target's documents if the models were
+    trained on ``docs``; without it the documents are taken as new to them.
+    An n-gram that the models do not list counts as seen once.
+    """
     if models is None:
         none = F.lit(None).cast("double")
         return docs.select(key, none.alias("target_bits"), none.alias("background_bits"), none.alias("difference"))
-    bits = docs.select(key, entropies(models)(F.col(text)).alias("bits"))
-    loss = {name: F.nanvl(F.col("bits")[models.langs.index(name)], F.lit(None).cast("double")) for name in (TARGET, BACKGROUND)}
-    return bits.select(key, loss[TARGET].alias("target_bits"), loss[BACKGROUND].alias("background_bits"), (loss[TARGET] - loss[BACKGROUND]).alias("difference"))
+    document = F.xxhash64(key, text)
+    grams = find_ngrams(docs.select(F.lit(False).alias("is_target"), document.alias("document"), F.col(text).alias("text")))
+    seen = grams.join(models.table, "gram", "left").select(
+        F.coalesce("target", F.lit(0)).alias("target"), F.coalesce("background", F.lit(0)).alias("background"),
+        F.inline(F.arrays_zip("documents", "counts")).alias("document", "n"))
+    shared = SHARED * F.greatest(F.col("target") + F.col("background"), F.lit(1)) / (models.target + models.background)
+
+    def loss(domain: str, own: Column) -> Column:
+        share = F.greatest(F.col(domain) - own, F.lit(0)) / getattr(models, domain)
+        return F.sum(-F.col("n") * F.log2((1 - SHARED) * share + shared)) / F.sum("n")
+
+    domains = ("target", "background")
+    losses = seen.groupBy("document").agg(*[loss(d, own).alias(f"{d}_{name}") for d in domains for name, own in (("all", F.lit(0)), ("others", F.col("n")))])
+    rows = docs.select(F.col(key).alias("key"), document.alias("document"))
+    if is_target is None:
+        rows = rows.withColumn("own", F.lit(None).cast("string"))
+    else:
+        good = is_target.select(F.col(key).alias("key"), F.lit("target").alias("own")).distinct()
+        rows = rows.join(good, "key", "left").withColumn("own", F.coalesce("own", F.lit("background")))
+    bits = {d: F.when(F.col("own") == d, F.col(f"{d}_others")).otherwise(F.col(f"{d}_all")) for d in domains}
+    return rows.join(losses, "document", "left").select(
+        F.col("key").alias(key), bits["target"].alias("target_bits"), bits["background"].alias("background_bits"), (bits["target"] - bits["background"]).alias("difference"))
 
 
 def document_domain_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,4 +135,4 @@ def document_domain_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     good = read_table(spark, source_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
     # Labels grow with the documents, so they are merged rather than sent to every executor.
     models = train_models(docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left"), "text", "good")
-    return score_domains(docs, models, "doc_id", "text")
+    return score_domains(docs, models, "doc_id", "text", good)

@@ -85,6 +85,20 @@ def test_target_texts_score_lower(spark, tongues):
     assert by_lang["aa"]["most"] < 0 < min(by_lang["bb"]["least"], by_lang["cc"]["least"])
 
 
+def test_domains_of_equal_spelling_differ_in_wording(spark):
+    # Both domains have the same words in the same numbers; only the pairs differ.
+    rnd = random.Random(6)
+    vocabulary = ["".join(rnd.choice("abcdefgh") for _ in range(6)) for _ in range(80)]
+    pairs = {True: list(zip(vocabulary[::2], vocabulary[1::2])), None: list(zip(vocabulary[::2], vocabulary[3::2] + vocabulary[1:2]))}
+    rows = [(i, " ".join(w for _ in range(30) for w in rnd.choice(pairs[good])), good) for i, good in enumerate([True, None, None] * 40)]
+    docs = spark.createDataFrame([*rows, (rows[0][0], "...", True)], "doc_id long, text string, good boolean")
+    models = domain_scores.train_models(docs, "text", "good")
+    found = domain_scores.score_domains(docs, models, "doc_id", "text", docs.where("good")).collect()
+    assert len(found) == len(rows) + 1 and sum(r["difference"] is None for r in found) == 1
+    good = {i for i, _, g in rows if g}
+    assert all((r["difference"] < 0) == (r["doc_id"] in good) for r in found if r["difference"] is not None)
+
+
 def test_domain_without_texts_gives_no_scores(spark):
     docs = spark.createDataFrame([(1, "text"), (2, None)], "doc_id long, text string").withColumn("good", F.lit(None).cast("boolean"))
     rows = domain_scores.score_domains(docs, domain_scores.train_models(docs, "text", "good"), "doc_id", "text").collect()

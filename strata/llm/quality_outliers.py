@@ -31,8 +31,8 @@ BULK = 0.75
 MOST_STEPS = 8
 #: Upper 1 in 100,000 of the chi-squared distribution with 6 degrees of freedom, and its median.
 CUT, MIDDLE = 33.1, 5.35
-#: Each statistic and the smallest spread that counts as such.
-VECTOR = {"length": 0.08, "symbols": 0.25, "signs": 0.25, "capitals": 0.25, "lines": 1.0, "repeats": 0.8}
+#: Each statistic and the smallest spread that counts as such; where no other text repeats any, a tenth of repeated lines or words is too far.
+VECTOR = {"length": 0.08, "symbols": 0.25, "signs": 0.25, "capitals": 0.25, "lines": 0.4, "repeats": 0.4}
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:

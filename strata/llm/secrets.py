@@ -3,9 +3,10 @@
 Three plain patterns find assignments to names like ``password``, access key
 ids and long hexadecimal strings; these always count.  Other long strings that
 mix capitals, small letters and digits are candidates.  Their hashes are
-counted over the whole corpus by distinct repositories and owners: what many
-owners have is an example that was copied around, what one has alone looks
-like a live credential and is reported as ``owned``.
+counted over the whole corpus by distinct repositories and owners, also where
+they stand in an assignment.  What is in few repositories looks like a live
+credential, and so does what one owner has in some more; it is reported as
+``owned``.  What was copied further is an example, even within one owner.
 
 Everything is DataFrame functions.  Only hashes of candidates are exchanged,
 after each task has merged its own.  Places are code points, ends exclusive.
@@ -28,6 +29,10 @@ MIXED = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "owned")
 LEAST_VALUE = 6
 MOST_OWNERS = 1
+#: Repositories that may have a live credential: of any owners, and of ``MOST_OWNERS`` at most.
+FEW_COPIES, MOST_COPIES = 3, 20
+#: Kind of candidates within plain secrets, which are counted but not reported again.
+COVERED = 4
 MASK = "[SECRET]"
 
 
@@ -62,14 +67,16 @@ def scan(text: Column) -> Column:
     assigned = F.filter(matches(t, ASSIGN, 2), lambda m: F.length(m["value"]) >= LEAST_VALUE)
     mixed = F.filter(matches(t, MIXED), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[a-z]") & m["value"].rlike("[A-Z]"))
     plain = F.concat(kind(assigned, 0), kind(matches(t, ACCESS), 1), kind(matches(t, HEX), 2))
-    apart = lambda p: F.filter(mixed, lambda m: ~F.exists(p, lambda x: (x["start"] < m["end"]) & (m["start"] < x["end"])))
-    return F.array_sort(bound(plain, lambda p: F.concat(p, kind(apart(p), 3))))
+    covered = lambda p, m: F.exists(p, lambda x: (x["start"] < m["end"]) & (m["start"] < x["end"]))
+    candidates = lambda p: F.concat(kind(F.filter(mixed, lambda m: ~covered(p, m)), 3), kind(F.filter(mixed, lambda m: covered(p, m)), COVERED))
+    return F.array_sort(bound(plain, lambda p: F.concat(p, candidates(p))))
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """``(hash, repositories, owners)`` of every candidate in the corpus."""
-    each = found.select("owner", "repository", F.explode(F.filter("spans", lambda s: s["kind"] == 3)).alias("s"))
-    by_owner = each.select(F.xxhash64("s.value").alias("hash"), "owner", "repository").distinct().groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("n"))
+    """``(hash, repositories, owners)`` of every candidate in the corpus; without a repository each text is one."""
+    nameless = F.when(F.col("repository").isNull(), F.col("digest")).alias("nameless")
+    each = found.select("owner", "repository", nameless, F.explode(F.filter("spans", lambda s: s["kind"] >= 3)).alias("s"))
+    by_owner = each.select(F.xxhash64("s.value").alias("hash"), "owner", "repository", "nameless").distinct().groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("n"))
     return by_owner.groupBy("hash").agg(F.sum("n").alias("repositories"), F.count(F.lit(1)).alias("owners"))
 
 
@@ -77,11 +84,13 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner
     """``(key, digest, spans)`` for every document; ``digest`` is a hash of its text.
 
     ``spans`` are ``struct<start, kind, end, value>`` in order, ``kind`` a place
-    in ``KINDS``.  Candidates stay if at most ``most_owners`` have them.
+    in ``KINDS``.  Candidates stay if ``FEW_COPIES`` repositories have them at
+    most, or ``MOST_COPIES`` of at most ``most_owners``.
     """
     found = written(docs.select(
         F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("digest"), F.col(owner).alias("owner"), F.col(repository).alias("repository"), scan(F.col(text)).alias("spans")), "secrets")
-    live = ownership(found).where(F.col("owners") <= most_owners).select("hash")
+    copies = F.col("repositories")
+    live = ownership(found).where((copies <= FEW_COPIES) | ((copies <= MOST_COPIES) & (F.col("owners") <= most_owners))).select("hash")
     candidates = found.select("key", "digest", F.explode(F.filter("spans", lambda s: s["kind"] == 3)).alias("s"))
     owned = candidates.join(live, F.xxhash64("s.value") == live["hash"]).groupBy("key", "digest").agg(F.collect_set("s").alias("owned"))
     plain = found.select("key", "digest", F.filter("spans", lambda s: s["kind"] < 3).alias("plain"))

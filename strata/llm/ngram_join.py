@@ -9,8 +9,8 @@ verified exactly.  Large families are compared part by part, so memory stays
 bounded, and no pair ever becomes a row.
 
 Words are parted by white space; a text of fewer than ``SHINGLE`` words is one
-n-gram.  A null or a text without words is like no other.  Repeated ids
-count as documents of their own.
+n-gram.  A null or a text without words is like no other.  Every row is a
+document of its own, also if its id is null or repeated.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ TOLERANCE = 1e-6
 BANDS, ROWS = 32, 6
 STEP = 16
 PART_BYTES = 4_000_000
+ROW = "_document_row"
 SKETCH = "struct<copy: string, shingles: int, bands: array<bigint>, minhash: binary>"
 
 _INSIDE = np.array([b not in b" \t\n\r\v\f" for b in range(256)])
@@ -180,6 +181,11 @@ def compare(members: pd.DataFrame, threshold: float, least: dict[int, int], cros
     return pd.DataFrame({"id": ids, "links": links, "root": ids[root]})
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in column ``ROW``; they are written, so that it stays the same."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered documents")
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
     """``(id, class_id, n_links)`` for every document.
 
@@ -188,18 +194,25 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     tie together.  The bands miss a pair right at a threshold of 0.8 about
     once in 17,000 times, and more similar pairs far less often.
     """
-    docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sketched = written(docs.select("id", sketches()(F.col("text")).alias("s"), F.octet_length("text").alias("bytes")).select("id", "bytes", "s.*"), "sketches")
-    copies = written(sketched.where("shingles > 0").groupBy("copy").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "copies")
-    firsts = copies.select(F.col("first").alias("id"), "copy", "copies")
-    bands = sketched.join(firsts, ["id", "copy"]).dropDuplicates(["id", "copy"]).select("id", F.posexplode("bands").alias("band", "value"))
-    bands = written(bands, "bands")
+    rows = numbered(docs.select(F.col(key).alias("id"), F.col(text).alias("text")))
+    return classified(rows, "id", "text", threshold, tolerance).select("id", "class_id", "n_links")
+
+
+def classified(docs: DataFrame, key: str, text: str, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
+    """``(row, id, class_id, n_links, kept)`` for every numbered document; of each class one row is ``kept``, with the smallest id."""
+    docs = docs.select(F.col(ROW).alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
+    sketched = written(docs.select("row", "id", sketches()(F.col("text")).alias("s"), F.octet_length("text").alias("bytes")).select("row", "id", "bytes", "s.*"), "sketches")
+    first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "row")).alias("first")
+    copies = written(sketched.where("shingles > 0").groupBy("copy").agg(first, F.count(F.lit(1)).alias("copies")), "copies")
+    # From here on a text goes by the row of its first copy.
+    firsts = copies.select(F.col("first.row").alias("row"), "copies")
+    bands = written(sketched.join(firsts, "row").select(F.col("row").alias("id"), F.posexplode("bands").alias("band", "value")), "bands")
     leaders = bands.groupBy("band", "value").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     ties = bands.join(leaders, ["band", "value"]).select(F.col("id").alias("a"), F.col("leader").alias("b"))
     families = connected_components(ties)
 
-    members = families.join(firsts, "id").join(sketched.select("id", "copy", "bytes", "minhash"), ["id", "copy"]).dropDuplicates(["id", "copy"])
-    members = written(members.join(docs.where("text is not null"), "id").dropDuplicates(["id", "copy"]), "members")
+    members = families.withColumnRenamed("id", "row").join(firsts, "row").join(sketched.select("row", "bytes", "minhash"), "row")
+    members = written(members.join(docs.select("row", "text"), "row").withColumnRenamed("row", "id"), "members")
     sizes = members.groupBy("component").agg(F.sum("bytes").alias("bytes"))
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     parts = sizes.select("component", F.ceil(F.col("bytes") / PART_BYTES).cast("int").alias("parts"))
@@ -209,25 +222,27 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         "other": F.explode(F.sequence(F.lit(0), F.col("parts") - 1)),
     }).withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     least = least_matches(threshold, tolerance)
-    kind = docs.schema["id"].dataType.simpleString()
 
     def compared(unit: pd.DataFrame) -> pd.DataFrame:
         return pd.concat([compare(f, threshold, least, bool(f["low"].iat[0] != f["high"].iat[0])) for _, f in unit.groupby("component")])
 
     links = units.select("id", "component", "copies", "minhash", "text", "part", "unit", "low", "high")
-    links = written(links.groupBy("unit", "low", "high").applyInPandas(compared, f"id {kind}, links long, root {kind}"), "links")
+    links = written(links.groupBy("unit", "low", "high").applyInPandas(compared, "id long, links long, root long"), "links")
     classes = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
-    known = copies.join(counts, copies["first"] == counts["id"], "left").drop("id").join(classes, F.col("first") == classes["id"], "left")
-    known = known.select("copy", F.coalesce("component", "first").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    own = sketched.select("id", F.when(F.col("shingles") > 0, F.col("copy")).alias("copy"))
-    return own.join(known, "copy", "left").select("id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    known = copies.join(counts, F.col("first.row") == counts["id"], "left").drop("id").join(classes, F.col("first.row") == classes["id"], "left")
+    known = known.select("copy", "first", F.coalesce("component", "first.row").alias("component"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    known = known.join(known.groupBy("component").agg(F.min("first").alias("head")), "component").select("copy", "head", "n_links")
+    own = sketched.select("row", "id", F.when(F.col("shingles") > 0, F.col("copy")).alias("copy"))
+    return own.join(known, "copy", "left").select(
+        "row", "id", F.coalesce("head.id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.coalesce("head.row", "row") == F.col("row")).alias("kept"))
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near copies of others: of each class only the one with the smallest id stays."""
-    found = similar_documents(docs, key, text).where("id != class_id").select(F.col("id").alias(key))
-    return docs.join(found, key, "left_anti")
+    """The documents without near copies of others: of each class only one with the smallest id stays."""
+    rows = numbered(docs)
+    found = classified(rows, key, text).where("not kept").select(F.col("row").alias(ROW))
+    return rows.join(found, ROW, "left_anti").select(docs.columns)
 
 
 def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -163,12 +163,28 @@ def _next(source: BinaryIO, mark: bytes, offset: int) -> int | None:
     return None
 
 
+def _packed(source: BinaryIO) -> bool:
+    """Whether the archive is one of gzip members: if its start is damaged, the first valid record tells."""
+    source.seek(0)
+    start = source.read(len(VERSION))
+    if start.startswith(MEMBER) or start == VERSION:
+        return start != VERSION
+    readers = {MEMBER: _member_at, VERSION: _plain_at}
+    places = {mark: at for mark in readers if (at := _next(source, mark, 0)) is not None}
+    while places:
+        mark = min(places, key=places.get)
+        at = places.pop(mark)
+        _, data, problem = readers[mark](source, at)
+        if problem is None and parsed(data)[2] is None:
+            return mark == MEMBER
+        if (later := _next(source, mark, at + 1)) is not None:
+            places[mark] = later
+    return False
+
+
 def salvage(source: BinaryIO, size: int) -> Iterator[Part]:
     """All valid records of an archive in order, and the gaps between them."""
-    source.seek(0)
-    start = source.read(CHUNK)
-    packed = start.startswith(MEMBER) or (VERSION not in start and MEMBER in start)
-    mark, at_offset = (MEMBER, _member_at) if packed else (VERSION, _plain_at)
+    mark, at_offset = (MEMBER, _member_at) if _packed(source) else (VERSION, _plain_at)
     at, gap, why = 0, None, None
     while at < size:
         source.seek(at)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import random
 
 from strata.llm import host_trust, warc
 
@@ -60,3 +61,12 @@ def test_reader_goes_on_after_damage():
         assert read(whole[: place[4] + 30]) == [*good[:4], (place[4], 30, False, None)]
         assert read(b"junk" + whole) == [(0, 4, False, None), *((a + 4, b, c, d) for a, b, c, d in good)]
     assert read(b"") == []
+
+
+def test_reader_finds_records_after_a_long_damaged_one():
+    # The archive is damaged on purpose; its first page hardly compresses.
+    body = random.Random(1).randbytes(3 * warc.CHUNK)
+    first = warc.member(warc.record("big", "u", body, hashlib.sha256(body).hexdigest(), len(body), None, "2020-01-01T00:00:00Z"))
+    rest = [warc.member(r) for r in records(3)]
+    found = read(b"\0" * 8 + first[8:] + b"".join(rest))
+    assert found[0] == (0, len(first), False, None) and [x[3] for x in found[1:]] == [f"<urn:page:{i}>" for i in range(3)]

@@ -17,6 +17,7 @@ import hashlib
 import re
 import uuid
 import zlib
+from base64 import b32encode
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote, unquote
@@ -36,7 +37,7 @@ CHUNK = 1 << 16
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 WRITTEN = "path string, records long, bytes long"
-READ = ("path string, offset long, bytes long, problem string, record_id string, record_type string, target_uri string, "
+READ = ("path string, offset long, bytes long, problem string, checked boolean, record_id string, record_type string, target_uri string, "
         "refers_to string, payload_digest string, payload_bytes long, payload binary")
 
 
@@ -109,12 +110,19 @@ def parsed(data: bytes) -> tuple[dict[str, str], bytes, str | None]:
     if not length.isdigit() or len(rest) < int(length) or rest[int(length) :].strip(b"\r\n"):
         return headers, b"", "wrong length"
     block = rest[: int(length)]
-    kind, _, digest = headers.get("warc-payload-digest", "").partition(":")
-    if headers.get("warc-type") == "response" and kind == "sha256" and hashlib.sha256(payload_of(block)).hexdigest() != digest:
-        return headers, block, "wrong digest"
+    if checkable(headers):
+        kind, _, digest = headers["warc-payload-digest"].partition(":")
+        found = hashlib.new(kind.lower(), payload_of(block)).digest()
+        if digest.lower() != found.hex() and digest.upper().rstrip("=") != b32encode(found).decode().rstrip("="):
+            return headers, block, "wrong digest"
     return headers, block, None
 
 
+def checkable(headers: dict[str, str]) -> bool:
+    """Whether a record has its payload and a digest of a known kind, in hexadecimal or base32."""
+    return headers.get("warc-type") == "response" and headers.get("warc-payload-digest", "").partition(":")[0].lower() in ("sha1", "sha256")
+
+
 def payload_of(block: bytes) -> bytes:
     return block.partition(b"\r\n\r\n")[2]
 
@@ -206,7 +214,10 @@ def salvage(source: BinaryIO, size: int) -> Iterator[Part]:
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
-    """Records and gaps of the archives named in column ``path``; gaps have a ``problem`` and nothing but their place."""
+    """Records and gaps of the archives named in column ``path``; gaps have a ``problem`` and nothing but their place.
+
+    ``checked`` tells whether a digest confirmed the record's payload.
+    """
 
     def name(value: str | None) -> str | None:
         return unquote(value.removeprefix("<urn:page:").removesuffix(">")) if value else None
@@ -217,16 +228,16 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
             for part in salvage(source, source.size()):
                 h = part.headers
                 if part.problem:
-                    yield path, part.offset, part.size, part.problem, *[None] * 7
+                    yield path, part.offset, part.size, part.problem, *[None] * 8
                     continue
                 length = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", part.block.partition(b"\r\n\r\n")[0])
                 payload = payload_of(part.block)
                 full = int(length[1]) if length and h.get("warc-type") == "revisit" else len(payload)
-                yield (path, part.offset, part.size, None, name(h.get("warc-record-id")), h.get("warc-type"), h.get("warc-target-uri"), name(h.get("warc-refers-to")),
+                yield (path, part.offset, part.size, None, checkable(h), name(h.get("warc-record-id")), h.get("warc-type"), h.get("warc-target-uri"), name(h.get("warc-refers-to")),
                        h.get("warc-payload-digest", "").partition(":")[2], full, payload if payloads else None)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 6, pa.int64(), pa.binary()]
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), *[pa.string()] * 5, pa.int64(), pa.binary()]
         names = [c.split()[0] for c in READ.split(", ")]
         for batch in batches:
             for path in batch.column(0).to_pylist():

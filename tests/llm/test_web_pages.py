@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import io
 import random
@@ -70,3 +71,13 @@ def test_reader_finds_records_after_a_long_damaged_one():
     rest = [warc.member(r) for r in records(3)]
     found = read(b"\0" * 8 + first[8:] + b"".join(rest))
     assert found[0] == (0, len(first), False, None) and [x[3] for x in found[1:]] == [f"<urn:page:{i}>" for i in range(3)]
+
+
+def test_digests_of_other_writers_are_checked():
+    # The second record's payload is damaged on purpose.
+    body = b"<p>page</p>" * 20
+    http = b"HTTP/1.1 200 OK\r\n\r\n" + body
+    digest = b"sha1:" + base64.b32encode(hashlib.sha1(body).digest())
+    whole = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Payload-Digest: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (digest, len(http), http)
+    assert [x[2] for x in read(whole + whole.replace(b"page", b"pagf", 1) + whole)] == [True, False, True]
+    assert warc.checkable(warc.parsed(whole)[0]) and not warc.checkable(warc.parsed(whole.replace(b"sha1:", b"other:"))[0])

@@ -65,10 +65,16 @@ PLAN_SCHEMA = T.StructType(
 
 @dataclass
 class TableOptions:
-    """Per-table overrides: reader options, inference, pinned schema, partition columns, de-duplication."""
+    """Settings of one table: reader options, inference, pinned schema, partition columns, de-duplication.
+
+    The same settings hold for batch loads and streams.  One that a table's
+    files cannot honour fails its load.
+    """
 
     delimiter: str | None = None
     quote: str | None = None
+    header: bool = True
+    multiline: bool = False
     infer: bool = True
     schema: T.StructType | None = None
     partition_by: Sequence[str] | None = None
@@ -165,12 +171,12 @@ def plan_tables(
     return plans
 
 
-def read_records(spark: SparkSession, plan: TablePlan) -> tuple[DataFrame, list[str], str | None, str]:
+def read_records(spark: SparkSession, plan: TablePlan) -> tuple[DataFrame, list[str], str, str]:
     """Records of one table group: ``(records, payload columns, rescued column, file column)``."""
+    o = plan.options
     if plan.format == "csv":
-        o = plan.options
         opts = csv_lines.CsvOptions(
-            delimiter=o.delimiter or ",", quote=o.quote or '"', infer=o.infer, schema=o.schema, extra=o.extra
+            delimiter=o.delimiter or ",", quote=o.quote or '"', infer=o.infer, schema=o.schema, header=o.header, multiline=o.multiline, extra=o.extra
         )
         if plan.folder:
             recs, cols = csv_lines.read_csv_records(spark, [plan.folder], opts, recursive=True, glob=CSV_GLOB)
@@ -178,9 +184,12 @@ def read_records(spark: SparkSession, plan: TablePlan) -> tuple[DataFrame, list[
             recs, cols = csv_lines.read_csv_records(spark, plan.paths, opts)
         recs = recs.withColumn("_rescued", F.when(F.col("_malformed"), F.col(csv_lines.RAW)))
         return recs, cols, "_rescued", csv_lines.FILE
-    recs = json_records.read_json_records(spark, plan.paths, plan.options.schema)
+    for_csv = [name for name in ("delimiter", "quote", "header", "multiline", "extra") if getattr(o, name) != getattr(TableOptions(), name)]
+    if for_csv:
+        raise ValueError(f"settings that JSON files cannot honour: {', '.join(for_csv)}")
+    recs = json_records.read_json_records(spark, plan.paths, o.schema, o.infer)
     cols = [c for c in recs.columns if c not in (json_records.FILE, json_records.CORRUPT, json_records.MTIME)]
-    return recs, cols, None, json_records.FILE
+    return recs, cols, json_records.CORRUPT, json_records.FILE
 
 
 def bronze_records(

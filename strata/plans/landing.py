@@ -9,12 +9,13 @@ from __future__ import annotations
 import datetime
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.bronze_columns import INGEST_DATE, RESCUED, SOURCE_FORMAT
+from strata.functions.bronze_columns import INGEST_DATE, RESCUED, SOURCE_FORMAT, payload_columns
 from strata.functions.columns import col
 from strata.functions.names import clean_table_name, file_stem
 from strata.operators import dedupe, lineage
@@ -100,6 +101,18 @@ def column_profile(records: DataFrame, columns: Sequence[str], type_names: dict[
     return counts.selectExpr(f"stack({len(columns)}, {stack}) AS (column_name, inferred_type, non_null_values)")
 
 
+def loaded_columns(spark: SparkSession, database: str, tables: Sequence[str]) -> DataFrame:
+    """Per table and payload column: its type, the table's rows, and how many values are set and how many differ."""
+    profiles = []
+    for table in tables:
+        df = spark.table(qualified(database, table))
+        columns = payload_columns(df)
+        counts = [F.struct(F.lit(c).alias("column_name"), F.lit(df.schema[c].dataType.simpleString()).alias("spark_type"), F.count(F.lit(1)).alias("rows"),
+                           F.count(col(c)).alias("non_null_values"), F.count_distinct(col(c)).alias("distinct_values")) for c in columns]
+        profiles.append(df.agg(F.array(*counts).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.union, profiles)
+
+
 def _sql_str(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -258,7 +271,7 @@ def schema_merge_append(spark: SparkSession, root: str, database: str, location:
     """
     recs = read_orders_pinned(spark, root)
     recs = recs.withColumn("_rescued", F.when(F.col("_malformed"), F.col(csv_lines.RAW)))
-    has_new = F.col("_header").contains(new_column)
+    has_new = F.array_contains(csv_lines.HEADER_NAMES, new_column)
     payload = [f.name for f in ORDER_LINE_SCHEMA.fields]
     older = [c for c in payload if c != new_column]
     name = qualified(database, table)

@@ -71,3 +71,10 @@ def local_frame(spark: SparkSession, rows, schema) -> DataFrame:
         return spark.createDataFrame(pdf, schema)
     finally:
         spark.conf.set(key, before)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as a table of the run's own: later steps read it instead of computing it again."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -85,3 +85,48 @@ def test_cast_text_columns_to_narrowest(spark):
     out = cast_to_narrowest(df, ["a", "b", "c"])
     assert {f.name: f.dataType.simpleString() for f in out.schema.fields} == {"a": "int", "b": "double", "c": "string"}
     assert sorted(r["a"] for r in out.collect()) == [7, 12]
+
+
+def test_line_breaks_in_quotes_across_splits(spark, scratch):
+    notes = [None, "one line", "two\nlines", 'a "word", \n\n and more', "ends\r\nhere", "x" * 900 + "\n" + "y, " * 900, "\n", '"\n"']
+    rows = [(i, notes[i * 7 % len(notes)]) for i in range(3000)]
+    body = '"k",note\n' + "".join(f"{i}," + ("" if n is None else '"' + n.replace('"', '""') + '"') + "\n" for i, n in rows)
+    path = os.path.join(scratch, "notes.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(body)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        opts = csv_lines.CsvOptions(multiline=True)
+        assert csv_lines.raw_lines(spark, [path], opts).rdd.getNumPartitions() > 100
+        recs, _ = csv_lines.read_csv_records(spark, [path], opts)
+        found = {r["k"]: (r["note"], r["_malformed"]) for r in recs.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert recs.schema["k"].dataType.simpleString() == "int"
+    assert found == {k: (n, False) for k, n in rows}
+
+
+def test_files_without_header(spark, scratch):
+    write(scratch, "h/a.csv", "1,x\n2,\n")
+    write(scratch, "h/b.csv", "3,y,9\n")
+    recs, cols = csv_lines.read_csv_records(spark, [scratch + "/h"], csv_lines.CsvOptions(header=False))
+    assert cols == ["_c0", "_c1", "_c2"]
+    assert sorted((r["_c0"], r["_c1"], r["_c2"]) for r in recs.collect()) == [(1, "x", None), (2, None, None), (3, "y", 9)]
+    schema = T.StructType().add("n", "long").add("word", "string")
+    recs, _ = csv_lines.read_csv_records(spark, [scratch + "/h"], csv_lines.CsvOptions(header=False, schema=schema))
+    assert sorted((r["n"], r["word"], r["_malformed"]) for r in recs.collect()) == [(1, "x", False), (2, None, False), (3, "y", True)]
+
+
+def test_settings_that_cannot_be_honoured_fail_the_table(spark, scratch):
+    from strata.plans import bronze
+    from strata.session import new_database
+
+    write(scratch, "land/a/x.csv", "k\n1\n")
+    write(scratch, "land/b/y.json", '{"k": 1}\nbroken {\n')
+    db = new_database(spark, "settings", scratch)
+    settings = {"a": bronze.TableOptions(extra={"encoding": "latin1"}), "b": bronze.TableOptions(delimiter="|")}
+    rows = bronze.run_bronze(spark, f"{scratch}/land", db, scratch, options=settings).collect()
+    assert {r["status"] for r in rows} == {"ERROR"} and all("honour" in r["exception"] for r in rows)
+    bronze.run_bronze(spark, f"{scratch}/land", db, scratch)
+    assert sorted((r["k"] or 0, r["_rescued_data"] or "") for r in spark.table(f"{db}.b").collect()) == [(0, "broken {"), (1, "")]

@@ -37,8 +37,13 @@ _WHOLE_BELOW = 9e18
 def canonical(value: Column, kind: T.DataType) -> Column:
     """``value`` with its numbers, nested ones too, as text that does not depend on their type."""
     if isinstance(kind, T.FloatType | T.DoubleType):
+        value = value.cast("double")
         whole = (value % 1 == 0) & (F.abs(value) < _WHOLE_BELOW)
         return F.when(whole, value.cast("bigint").cast("string")).otherwise(value.cast("string"))
+    if isinstance(kind, T.DecimalType):
+        near = value.cast("double")
+        text = F.when(near.try_cast(kind) == value, near.cast("string")).otherwise(F.regexp_replace(value.cast("string"), "0+$", ""))
+        return F.when(value % 1 == 0, value.cast("decimal(38,0)").cast("string")).otherwise(text)
     if isinstance(kind, T.IntegralType | T.BooleanType):
         return value.cast("string")
     if isinstance(kind, T.StructType) and kind.fields:

@@ -8,9 +8,12 @@ several tasks) so each partition gets few, well-filled files.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,29 +78,51 @@ def _escape(text: str) -> str:
 
 
 _WHOLE = (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType())
+#: Types that whole numbers and fractions can share, the later ones for values that the earlier ones would change.
+_SHARED = (T.DoubleType(), T.DecimalType(38, 18), T.StringType())
 
 
-def wider_type(a: T.DataType, b: T.DataType) -> T.DataType:
-    """The narrowest type that keeps the values of both: numbers before text, structs and arrays by their parts."""
+def wider_type(a: T.DataType, b: T.DataType, shared: T.DataType = _SHARED[0]) -> T.DataType:
+    """The narrowest type for values of both: numbers before text, structs and arrays by their parts.
+
+    ``shared`` is the type of whole numbers together with fractions.
+    """
     if a == b or isinstance(b, T.NullType):
         return a
     if isinstance(a, T.NullType):
         return b
     if isinstance(a, T.StructType) and isinstance(b, T.StructType):
         other = {f.name: f.dataType for f in b.fields}
-        fields = [T.StructField(f.name, wider_type(f.dataType, other.get(f.name, f.dataType))) for f in a.fields]
+        fields = [T.StructField(f.name, wider_type(f.dataType, other.get(f.name, f.dataType), shared)) for f in a.fields]
         return T.StructType(fields + [T.StructField(f.name, f.dataType) for f in b.fields if f.name not in a.names])
     if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
-        return T.ArrayType(wider_type(a.elementType, b.elementType))
+        return T.ArrayType(wider_type(a.elementType, b.elementType, shared))
     if a in _WHOLE and b in _WHOLE:
         return max(a, b, key=_WHOLE.index)
     if isinstance(a, T.FractionalType | T.IntegralType) and isinstance(b, T.FractionalType | T.IntegralType):
         sizes = [(t.precision - t.scale, t.scale) if isinstance(t, T.DecimalType) else (19, 0) for t in (a, b) if isinstance(t, T.DecimalType) or t in _WHOLE]
         whole, scale = (max(x) for x in zip(*sizes)) if sizes else (0, 0)
-        return T.DecimalType(whole + scale, scale) if len(sizes) == 2 and whole + scale <= 38 else T.DoubleType()
+        return T.DecimalType(whole + scale, scale) if len(sizes) == 2 and whole + scale <= 38 else shared
     return T.TimestampType() if {type(a), type(b)} == {T.DateType, T.TimestampType} else T.StringType()
 
 
+def common_type(name: str, *frames: DataFrame) -> T.DataType:
+    """The narrowest type in which column ``name`` of all frames keeps every value, whole numbers above 2 ** 53 included."""
+
+    def kept(df: DataFrame, wide: T.DataType) -> bool:
+        kind = df.schema[name].dataType
+        text = lambda value, t: F.to_json(F.struct(canonical(value, t).alias("v")))
+        return kind == wide or df.where(~text(col(name), kind).eqNullSafe(text(as_type(col(name), kind, wide), wide))).isEmpty()
+
+    kinds = [df.schema[name].dataType for df in frames]
+    for shared in _SHARED:
+        wide = reduce(lambda a, b: wider_type(a, b, shared), kinds)
+        # Only the step from whole numbers to fractions can change a value.
+        if all(k == wide for k in kinds) or not re.search("double|decimal", wide.simpleString()) or all(kept(df, wide) for df in frames):
+            break
+    return wide
+
+
 def as_type(value: Column, old: T.DataType, new: T.DataType) -> Column:
     """``value`` of type ``old`` in the wider type ``new``; fields it lacks are NULL.
 
@@ -113,9 +138,9 @@ def as_type(value: Column, old: T.DataType, new: T.DataType) -> Column:
         return F.transform(value, lambda x: as_type(x, old.elementType, new.elementType))
     if isinstance(new, T.StringType) and isinstance(old, T.StructType | T.ArrayType | T.MapType):
         return F.to_json(value)
-    if isinstance(new, T.StringType) and isinstance(old, T.FloatType | T.DoubleType):
+    if isinstance(new, T.StringType) and isinstance(old, T.FractionalType):
         return canonical(value, old)
-    return value.cast(new)
+    return value.try_cast(new)
 
 
 def as_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -123,21 +148,48 @@ def as_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[(as_type(col(f.name), held[f.name], f.dataType) if f.name in held else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
 
 
-def widen_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
-    """Rewrite a table in wider types to a folder of its own beside the old one, and point its entry there."""
-    old = spark.table(name)
+def replace_rows(spark: SparkSession, name: str, location: str, rows: DataFrame) -> None:
+    """Give a table new rows, in the types they have, written to a folder of its own beside the old one.
+
+    The old table stays as it is until the new one is complete.  Then two
+    renames put the new one in its place; ``settle`` finishes them if they were
+    cut short.
+    """
+    settle(spark, name)
     parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
     properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect() if r["key"] == "comment" or "." not in r["key"]}
     path = f"{location.rstrip('/')}-{uuid.uuid4().hex[:12]}"
-    writer = _shaped(as_schema(old, schema), parts).write.format("parquet")
+    rows = rows.select(*[col(c) for c in rows.columns if c not in parts], *map(col, parts))
+    writer = _shaped(rows, parts).write.format("parquet")
     (writer.partitionBy(*parts) if parts else writer).save(path)
-    spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    fresh = beside(name, uuid.uuid4().hex[:12])
+    columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in rows.schema.fields)
     by = f" PARTITIONED BY ({', '.join(map(quote, parts))})" if parts else ""
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{by} LOCATION '{_escape(path)}'")
+    spark.sql(f"CREATE TABLE {fresh} ({columns}) USING parquet{by} LOCATION '{_escape(path)}'")
     if parts:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
-    set_table_metadata(spark, name, None, {k: v for k, v in properties.items() if k != "transient_lastDdlTime"})
+        spark.sql(f"MSCK REPAIR TABLE {fresh}")
+    set_table_metadata(spark, fresh, None, {k: v for k, v in properties.items() if k != "transient_lastDdlTime"})
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {beside(name, READY)}")
+    settle(spark, name)
+
+
+READY, REPLACED = "ready", "replaced"
+
+
+def beside(name: str, mark: str) -> str:
+    """The name of a table that is about to take, or has given up, the place of table ``name``."""
+    return f"{name[:-1]}__{mark}`" if name.endswith("`") else f"{name}__{mark}"
+
+
+def settle(spark: SparkSession, name: str) -> None:
+    """Put a complete replacement in its table's place.  Nothing happens if there is none."""
+    ready, replaced = beside(name, READY), beside(name, REPLACED)
+    if spark.catalog.tableExists(ready):
+        if spark.catalog.tableExists(name):
+            spark.sql(f"DROP TABLE IF EXISTS {replaced}")
+            spark.sql(f"ALTER TABLE {name} RENAME TO {replaced}")
+        spark.sql(f"ALTER TABLE {ready} RENAME TO {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {replaced}")
 
 
 def append_with_new_columns(df: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()) -> None:
@@ -149,6 +201,7 @@ def append_with_new_columns(df: DataFrame, name: str, location: str, partition_b
     wider one first.
     """
     spark = df.sparkSession
+    settle(spark, name)
     if not spark.catalog.tableExists(name):
         write_table(df, name, location, mode="append", partition_by=partition_by)
         return
@@ -160,9 +213,9 @@ def append_with_new_columns(df: DataFrame, name: str, location: str, partition_b
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
         target = spark.table(name)
     incoming = {f.name: f.dataType for f in df.schema.fields}
-    schema = T.StructType([T.StructField(f.name, wider_type(f.dataType, incoming.get(f.name, f.dataType))) for f in target.schema.fields])
+    schema = T.StructType([T.StructField(f.name, common_type(f.name, target, df) if incoming.get(f.name, f.dataType) != f.dataType else f.dataType) for f in target.schema.fields])
     if [f.dataType.simpleString() for f in schema.fields] != [f.dataType.simpleString() for f in target.schema.fields]:
-        widen_table(spark, name, location, schema)
+        replace_rows(spark, name, location, as_schema(target, schema))
     aligned = as_schema(df, schema)
     _shaped(aligned, partition_by).write.format("parquet").mode("append").insertInto(name)
     spark.catalog.refreshTable(name)
@@ -171,9 +224,19 @@ def append_with_new_columns(df: DataFrame, name: str, location: str, partition_b
 def observe_rows(df: DataFrame, label: str = "rows") -> tuple[DataFrame, "Observation"]:
     """Attach a row counter that the write itself fills in, so no second pass counts the rows.
 
-    Read ``observation.get["rows"]`` after the action that consumes the returned DataFrame.
+    ``observed_rows`` reads it after the action that consumes the returned DataFrame.
     """
     from pyspark.sql import Observation
 
     obs = Observation(f"{label}_{uuid.uuid4().hex[:12]}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def observed_rows(observation: "Observation") -> int:
+    """Rows that a write has counted.  One found to be empty while it runs goes on without its counter."""
+    try:
+        return int(observation.get["rows"])
+    except Py4JJavaError as missing:
+        if "java.lang.AssertionError" not in str(missing.java_exception):
+            raise
+        return 0

@@ -26,6 +26,7 @@ from strata.operators import dedupe, lineage
 from strata.operators.sinks import (
     append_with_new_columns,
     observe_rows,
+    observed_rows,
     qualified,
     set_table_metadata,
     write_table,
@@ -171,12 +172,16 @@ def plan_tables(
     return plans
 
 
-def read_records(spark: SparkSession, plan: TablePlan) -> tuple[DataFrame, list[str], str, str]:
-    """Records of one table group: ``(records, payload columns, rescued column, file column)``."""
+def read_records(spark: SparkSession, plan: TablePlan, known: T.StructType | None = None) -> tuple[DataFrame, list[str], str, str]:
+    """Records of one table group: ``(records, payload columns, rescued column, file column)``.
+
+    What the table is ``known`` to hold as text is read as text, so codes keep their zeros.
+    """
     o = plan.options
     if plan.format == "csv":
         opts = csv_lines.CsvOptions(
-            delimiter=o.delimiter or ",", quote=o.quote or '"', infer=o.infer, schema=o.schema, header=o.header, multiline=o.multiline, extra=o.extra
+            delimiter=o.delimiter or ",", quote=o.quote or '"', infer=o.infer, schema=o.schema, header=o.header, multiline=o.multiline, extra=o.extra,
+            text=frozenset(f.name for f in known or [] if isinstance(f.dataType, T.StringType)),
         )
         if plan.folder:
             recs, cols = csv_lines.read_csv_records(spark, [plan.folder], opts, recursive=True, glob=CSV_GLOB)
@@ -187,16 +192,16 @@ def read_records(spark: SparkSession, plan: TablePlan) -> tuple[DataFrame, list[
     for_csv = [name for name in ("delimiter", "quote", "header", "multiline", "extra") if getattr(o, name) != getattr(TableOptions(), name)]
     if for_csv:
         raise ValueError(f"settings that JSON files cannot honour: {', '.join(for_csv)}")
-    recs = json_records.read_json_records(spark, plan.paths, o.schema, o.infer)
+    recs = json_records.read_json_records(spark, plan.paths, o.schema, o.infer, known)
     cols = [c for c in recs.columns if c not in (json_records.FILE, json_records.CORRUPT, json_records.MTIME)]
     return recs, cols, json_records.CORRUPT, json_records.FILE
 
 
 def bronze_records(
-    spark: SparkSession, plan: TablePlan, load_ts: datetime.datetime | None = None
+    spark: SparkSession, plan: TablePlan, load_ts: datetime.datetime | None = None, known: T.StructType | None = None
 ) -> tuple[DataFrame, list[str]]:
     """The bronze rows of one group for one load, de-duplicated on the hash unless turned off."""
-    recs, payload, rescued, file_col = read_records(spark, plan)
+    recs, payload, rescued, file_col = read_records(spark, plan, known)
     if not payload:
         return None, []
     df = lineage.add_lineage(recs, payload, plan.format, file_col, load_ts, rescued)
@@ -273,7 +278,7 @@ def load_table(
             if created:
                 set_table_metadata(spark, name, bronze_comment(plan), bronze_properties(plan))
         spark.catalog.refreshTable(name)
-        added = int(written.get.get("rows", 0))
+        added = observed_rows(written)
         status = "OK" if added > 0 else "SKIPPED"
         return LoadResult(plan.table_name, plan.format, plan.file_count, plan.skipped_file_count, added,
                           before + added, status)

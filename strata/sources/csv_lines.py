@@ -55,12 +55,16 @@ PARSER_OPTIONS = {"escape", "charToEscapeQuoteEscaping", "nullValue", "emptyValu
 
 @dataclass
 class CsvOptions:
-    """Reader options: delimiter, quote, header and line breaks, plus a pinned schema or inference."""
+    """Reader options: delimiter, quote, header and line breaks, plus a pinned schema or inference.
+
+    ``text`` names columns that stay text whatever their values look like.
+    """
 
     delimiter: str = ","
     quote: str = '"'
     infer: bool = True
     schema: T.StructType | None = None
+    text: frozenset[str] = frozenset()
     header: bool = True
     multiline: bool = False
     extra: Mapping[str, str] = field(default_factory=dict)
@@ -279,7 +283,7 @@ def read_csv_records(
         types = {f.name: f.dataType for f in opts.schema.fields}
         return typed_records(bound, ordered, types), ordered
     if opts.infer:
-        types = infer_types(bound, columns)
+        types = infer_types(bound, [c for c in columns if c not in opts.text])
     else:
-        types = {c: "string" for c in columns}
+        types = {}
     return typed_records(bound, columns, types), columns

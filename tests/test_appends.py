@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from strata.operators.sinks import append_with_new_columns, qualified
 from strata.operators.storage import VersionedTable
 from strata.session import new_database
@@ -28,3 +31,59 @@ def test_reopened_table_keeps_its_rows_when_replaced(spark, scratch):
     again = VersionedTable(spark, name, f"{scratch}/current")
     again.replace(again.read().union(spark.range(3, 5).toDF("id")))
     assert sorted(r["id"] for r in VersionedTable(spark, name, f"{scratch}/current").read().collect()) == [0, 1, 2, 3, 4]
+
+
+def test_large_whole_numbers_survive_fractions(spark, scratch):
+    database = new_database(spark, "bronze", scratch)
+    for table, values, kind in [("exact", [0.5, 1e-3], "decimal(38,18)"), ("text", [0.5, 1e300], "string")]:
+        name = qualified(database, table)
+        append_with_new_columns(spark.createDataFrame([(9007199254740993, (7,))], "n long, s struct<k: long>"), name, f"{scratch}/{table}")
+        append_with_new_columns(spark.createDataFrame([(v, (v,)) for v in values], "n double, s struct<k: double>"), name, f"{scratch}/{table}")
+        assert spark.table(name).schema["n"].dataType.simpleString() == kind
+        assert spark.table(name).where("cast(n AS string) like '9007199254740993%'").count() == 1
+
+
+def test_numbers_hash_alike_in_every_type(spark):
+    from strata.functions.hashing import record_hash
+
+    for value in ("5", "0.5", "-12.25", "1000000"):
+        hashes = set()
+        for kind in ("double", "decimal(18,4)", "decimal(38,18)", *(["int", "long"] if "." not in value else [])):
+            df = spark.sql(f"SELECT cast('{value}' AS {kind}) AS n")
+            hashes.add(df.select(record_hash(df.schema, ["n"])).first()[0])
+        assert len(hashes) == 1, value
+
+
+@pytest.mark.parametrize("fails_at", ["CREATE TABLE", "RENAME TO"])
+def test_table_stays_usable_when_widening_is_cut_short(spark, scratch, monkeypatch, fails_at):
+    name = qualified(new_database(spark, "bronze", scratch), "t")
+    append_with_new_columns(spark.createDataFrame([(1, "a")], "n int, day string"), name, f"{scratch}/t", partition_by=["day"])
+    wide = spark.createDataFrame([("x", "b")], "n string, day string")
+    run = type(spark).sql
+
+    def cut_short(self, query, *args, **kwargs):
+        if fails_at in query and "__" in query and "IF EXISTS" not in query:
+            raise RuntimeError("cut short")
+        return run(self, query, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "sql", cut_short)
+        with pytest.raises(RuntimeError):
+            append_with_new_columns(wide, name, f"{scratch}/t", partition_by=["day"])
+        assert [tuple(r) for r in spark.table(name).collect()] == [(1, "a")]
+    append_with_new_columns(wide, name, f"{scratch}/t", partition_by=["day"])
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == [("1", "a"), ("x", "b")]
+
+
+def test_only_unseen_rows_are_appended_without_shuffling_the_table(spark, monkeypatch):
+    from strata.operators import storage
+
+    table = spark.range(20000).select(F.sha1(F.col("id").cast("string")).alias("_input_record_hash"))
+    batch = spark.range(19990, 20010).union(spark.range(20005, 20012)).select(
+        F.sha1(F.col("id").cast("string")).alias("_input_record_hash"), F.lit(0).alias("_ingest_ts"), F.lit("f").alias("_ingest_file_path"))
+    for most in (1 << 27, 1 << 15):
+        monkeypatch.setattr(storage, "MOST_MARKS", most)
+        assert storage.new_rows_only(batch, table).count() == 12
+        assert storage.held_hashes(batch, table, "_input_record_hash").count() < 40
+        plan = storage.held_hashes(batch, table, "_input_record_hash")._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(_seen" not in plan and "BroadcastHashJoin" in plan

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.bronze_columns import FILE_PATH, INGEST_DATE, INGEST_TS, payload_columns
+from strata.functions.columns import col
 from strata.operators import dedupe, storage
-from strata.operators.sinks import qualified, write_table
+from strata.operators.sinks import as_schema, qualified, write_table
 from strata.session import new_database, new_run_dir, local_frame
 from strata.sources import tables as src
 
@@ -36,22 +37,24 @@ def compact_and_cluster(spark: SparkSession, source_dir: str, max_files: int = 4
     name = qualified(db, f"{src.FACT_INTERNET}_compacted")
     spark.catalog.createTable(name, path=location, source="parquet")
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    out = spark.table(name).select(*source.columns)
-    same = out.exceptAll(source).isEmpty() and source.exceptAll(out).isEmpty()
     files = (
         spark.read.parquet(location)
         .select(INGEST_DATE, F.col("_metadata.file_path").alias("f"))
         .groupBy(INGEST_DATE)
         .agg(F.count_distinct("f").alias("files"))
-        .agg(F.max("files").cast("int").alias("m"))
-    )
-    counts = source.agg(F.count(F.lit(1)).alias("rows_in")).collect()[0]["rows_in"]
-    counts_out = out.agg(F.count(F.lit(1)).alias("rows_out")).collect()[0]["rows_out"]
-    max_files_seen = files.collect()[0]["m"]
-    return local_frame(spark, 
-        [(counts, counts_out, same, max_files_seen)],
-        "rows_in bigint, rows_out bigint, same_rows boolean, max_files_per_partition int",
+        .agg(F.max("files").cast("int").alias("max_files_per_partition"))
     )
+    return compared_rows(source, spark.table(name)).crossJoin(files)
+
+
+def compared_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``rows_in``, ``rows_out`` and whether both hold the same rows equally often, by two hashes of every row in one pass."""
+    columns = [col(c) for c in before.columns]
+    sides = [df.select(F.xxhash64(*columns).alias("a"), F.hash(*columns).alias("b"), F.lit(i).cast("long").alias("old"), F.lit(1 - i).cast("long").alias("new"))
+             for i, df in ((1, before), (0, as_schema(after, before.schema)))]
+    held = sides[0].union(sides[1]).groupBy("a", "b").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    return held.agg(F.coalesce(F.sum("old"), F.lit(0)).alias("rows_in"), F.coalesce(F.sum("new"), F.lit(0)).alias("rows_out"),
+                    F.coalesce(F.bool_and(F.col("old") == F.col("new")), F.lit(True)).alias("same_rows"))
 
 
 def idempotent_append(spark: SparkSession, source_dir: str, first_cutoff: str = "2024-01-01") -> DataFrame:
@@ -77,20 +80,17 @@ def silver_incremental_upsert(spark: SparkSession, source_dir: str, merge_rounds
     dates, oldest first, and the last group is merged a second time to show
     that a replay changes nothing; because the merge keeps the greatest
     (load time, path) per key, merging a group of days equals merging its
-    days one after another.
+    days one after another.  Each merge rewrites only the buckets of its keys.
     """
     cols = ["CustomerKey", "EmailAddress", "GeographyKey", INGEST_TS, FILE_PATH, INGEST_DATE]
     df = src.read_table(spark, source_dir, src.DIM_CUSTOMER).filter(F.col("CustomerKey").isNotNull()).select(*cols)
     dates = [r[0] for r in df.select(INGEST_DATE).distinct().orderBy(INGEST_DATE).collect()]
-    run = new_run_dir(spark, "upsert")
-    db = new_database(spark, "silver", run)
-    table = storage.VersionedTable(spark, qualified(db, "customer_current"), f"{run}/customer_current")
+    table = storage.KeyedTable(spark, f"{new_run_dir(spark, 'upsert')}/customer_current", ["CustomerKey"])
     groups = _contiguous_groups(dates, merge_rounds)
     for lo, hi in groups + groups[-1:]:
-        batch = df.filter((F.col(INGEST_DATE) >= F.lit(lo)) & (F.col(INGEST_DATE) <= F.lit(hi))).drop(INGEST_DATE)
-        current = table.read() if table.exists() else None
-        table.replace(storage.merge_latest(current, batch, ["CustomerKey"]))
-    return table.read().select("CustomerKey", "EmailAddress", "GeographyKey", INGEST_TS)
+        table.merge(df.filter(F.col(INGEST_DATE).between(lo, hi)).drop(INGEST_DATE))
+    current = table.read()
+    return (df if current is None else current).select("CustomerKey", "EmailAddress", "GeographyKey", INGEST_TS)
 
 
 def _contiguous_groups(dates: Sequence[datetime.date], n: int) -> list[tuple]:

@@ -20,6 +20,7 @@ from strata.functions.columns import col
 from strata.functions.hashing import record_hash
 
 _PACK = "__kept"
+_HASH = "__payload_hash"
 
 
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], newest: bool) -> DataFrame:
@@ -67,6 +68,10 @@ def dedupe_by_hash(df: DataFrame, keep_latest: bool = False) -> DataFrame:
 
 
 def distinct_payloads(df: DataFrame, payload: Sequence[str], keep_latest: bool = True) -> DataFrame:
-    """One row per distinct payload (NULL equals NULL); lineage of the newest copy by default."""
+    """One row per distinct payload (NULL equals NULL); lineage of the newest copy by default.
+
+    Rows are grouped by a hash of the payload first and by the payload itself
+    within equal hashes, so that sorting compares one number for each row.
+    """
     pick = latest_per_key if keep_latest else earliest_per_key
-    return pick(df, payload)
+    return pick(df.withColumn(_HASH, F.xxhash64(*map(col, payload))), [_HASH, *payload]).drop(_HASH)

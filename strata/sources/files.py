@@ -1,24 +1,29 @@
 """The landing-area manifest: every file under a root, with its table group.
 
-The listing itself goes through the Hadoop FileSystem API, like Spark's own
-file index, because Spark's file sources hide names starting with ``_`` or
-``.`` and skip empty files, while the manifest must show every file.  Only
-metadata (path, size, modification time) is listed; everything after that
-(extension filter, table naming, collisions, grouping) is a DataFrame plan.
+Tasks list the folders below the root side by side, so a large landing area
+never passes through the driver.  Spark's own file sources cannot list them,
+because they hide names starting with ``_`` or ``.`` and skip empty files,
+while the manifest must show every file.  Only metadata (path, size,
+modification time) is listed; everything after that (extension filter, table
+naming, collisions, grouping) is a DataFrame plan.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from strata.session import local_frame
+from strata.session import local_frame, stored
 from strata.functions.names import clean_table_name, file_extension, file_name, file_stem, first_folder
 
-MANIFEST_SCHEMA = "path string, relpath string, name string, ext string, size bigint, modified_ms bigint"
+LISTED = "path string, relpath string, size bigint, modified_ms bigint"
+MOST_LISTERS = 200
 INGESTIBLE = ("csv", "json")
 
 
@@ -28,31 +33,45 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _list_with_arrow(root: str) -> list[tuple[str, str, int, int]] | None:
-    """One recursive listing call through pyarrow's file systems; None when the scheme is not supported."""
+def _opened(root: str) -> tuple[pafs.FileSystem, str, str] | None:
+    """The file system of a root, the root's path in it, and what stands before paths; None for an unknown scheme."""
+    uri = root
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    elif "://" not in uri:
+        uri = "file://" + os.path.abspath(uri)
     try:
-        from pyarrow import fs as pafs
-
-        uri = root
-        if uri.startswith("file:") and not uri.startswith("file://"):
-            uri = "file://" + uri[len("file:"):]
-        elif "://" not in uri:
-            uri = "file://" + os.path.abspath(uri)
         filesystem, base = pafs.FileSystem.from_uri(uri)
-    except Exception:
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
         return None
-    base = base.rstrip("/")
-    if filesystem.get_file_info(base).type == pafs.FileType.NotFound:
-        return []
-    prefix = "file:" if isinstance(filesystem, pafs.LocalFileSystem) else uri.split("://", 1)[0] + "://"
-    rows = []
-    for info in filesystem.get_file_info(pafs.FileSelector(base, recursive=True)):
-        if info.type != pafs.FileType.File:
-            continue
-        rel = info.path[len(base) + 1:]
-        mtime = int(info.mtime_ns // 1_000_000) if info.mtime_ns is not None else 0
-        rows.append((prefix + info.path, rel, int(info.size or 0), mtime))
-    return rows
+    return filesystem, base.rstrip("/"), "file:" if isinstance(filesystem, pafs.LocalFileSystem) else uri.split("://", 1)[0] + "://"
+
+
+def _entries(filesystem: pafs.FileSystem, folder: str, base: str, prefix: str) -> tuple[list[tuple[str, str, int, int]], list[str]]:
+    """Files and folders right in a folder."""
+    files, folders = [], []
+    for info in filesystem.get_file_info(pafs.FileSelector(folder, allow_not_found=True)):
+        if info.type == pafs.FileType.Directory:
+            folders.append(info.path)
+        elif info.type == pafs.FileType.File:
+            files.append((prefix + info.path, info.path[len(base) + 1:], int(info.size or 0), int((info.mtime_ns or 0) // 1_000_000)))
+    return files, folders
+
+
+def _below(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Lists folders of a root to any depth, a folder at a time."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base, prefix = _opened(root)
+        for batch in batches:
+            waiting = batch.column(0).to_pylist()
+            while waiting:
+                files, folders = _entries(filesystem, waiting.pop(), base, prefix)
+                waiting += folders
+                if files:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*files)], ["path", "relpath", "size", "modified_ms"])
+
+    return walk
 
 
 def _list_with_hadoop(spark: SparkSession, root: str) -> list[tuple[str, str, int, int]]:
@@ -74,14 +93,19 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` at any depth, including empty and ``_``-prefixed files.
 
     ``path`` is the fully qualified, decoded path; ``relpath`` is the path
-    below the root with ``/`` separators, case kept.  The listing is one
-    recursive call (pyarrow, else the Hadoop API) and reaches Spark as an
-    Arrow batch, so no Python worker is needed to build it.
+    below the root with ``/`` separators, case kept.  The driver lists the root
+    itself, tasks its folders.  A root that only Hadoop can open is listed by
+    the Hadoop API in one call.
     """
-    rows = _list_with_arrow(root)
-    if rows is None:
-        rows = _list_with_hadoop(spark, root)
-    df = local_frame(spark, rows, "path string, relpath string, size bigint, modified_ms bigint")
+    opened = _opened(root)
+    if opened is None:
+        df = local_frame(spark, _list_with_hadoop(spark, root), LISTED)
+    else:
+        files, folders = _entries(opened[0], opened[1], *opened[1:])
+        df = local_frame(spark, files, LISTED)
+        if folders:
+            deeper = local_frame(spark, [(f,) for f in folders], "folder string").repartition(min(len(folders), MOST_LISTERS), "folder")
+            df = df.union(stored(deeper.mapInArrow(_below(root), LISTED), "listing"))
     name = file_name(F.col("relpath"))
     return df.select(
         "path", "relpath", name.alias("name"), file_extension(name).alias("ext"), "size", "modified_ms"

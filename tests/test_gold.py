@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
 from strata.operators import sales
-from strata.plans import gold
-from tests.oracle import assert_same_rows
+from strata.plans import gold, silver
+from tests.oracle import assert_same_rows, duckdb_rows, normalized
 from tests.plans import assert_no_python, formatted_plan
 
 CASES = [
@@ -58,3 +59,14 @@ def test_customer_summary_of_a_few_lines(spark, scratch):
     lines.selectExpr("* except (SalesAmount, TotalProductCost)", "cast(SalesAmount as decimal(18,2)) SalesAmount", "cast(TotalProductCost as decimal(18,4)) TotalProductCost").write.parquet(f"{scratch}/fact_internet_sales.parquet")
     found = [tuple(None if v is None else float(v) for v in r) for r in gold.customer_sales_summary(spark, scratch).collect()]
     assert sorted(found, key=str) == sorted([(7.0, 10.0, 2.0, 2.0, 6.0, 20240105.0, 20240301.0), (None, None, None, 1.0, None, None, None)], key=str)
+
+
+def test_rollup_of_cleaned_tables(spark, small_dir, scratch):
+    keys = {"fact_internet_sales": "SalesOrderNumber, SalesOrderLineNumber", "fact_reseller_sales": "SalesOrderNumber, SalesOrderLineNumber",
+            "dim_product": "ProductKey", "dim_product_subcategory": "ProductSubcategoryKey", "dim_product_category": "ProductCategoryKey", "dim_date": "DateKey"}
+    for table, key in keys.items():
+        known = " AND ".join(f"{k} IS NOT NULL" for k in key.split(", "))
+        duckdb.execute(f"""COPY (SELECT * FROM read_parquet('{small_dir}/{table}.parquet') WHERE {known}
+            QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY _ingest_ts DESC, _ingest_file_path DESC) = 1) TO '{scratch}/{table}.parquet'""")
+    want = normalized(duckdb_rows(scratch, gold.GOLD_SALES_MONTHLY_SQL))
+    assert normalized([tuple(r) for r in silver.clean_sales_monthly(spark, small_dir).collect()]) == want

@@ -172,18 +172,18 @@ class LanguageModels:
         return out
 
 
-def train(rows: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 2000) -> LanguageModels:
+def train(rows: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 2000) -> LanguageModels | None:
     """Fit the models on ``rows``, on about ``per_language`` texts of each language.
 
     The texts are picked by a hash of their key.  A fifth of them is kept from
     the counts and calibrates the scores, and the entropy above which a
-    text is too unlike its language.
+    text is too unlike its language.  None if no text has a language.
     """
     rows = rows.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).alias("key"), F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no text with a language to learn from")
+        return None
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
     draw = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) / 1e6
     rows = rows.withColumn("place", draw / share[F.col("lang")]).where("place < 1")
@@ -224,12 +224,15 @@ def entropies(models: LanguageModels) -> Callable[[Column], Column]:
     return bits
 
 
-def identify(spark: SparkSession, models: LanguageModels) -> Callable[[Column], Column]:
+def identify(spark: SparkSession, models: LanguageModels | None) -> Callable[[Column], Column]:
     """A function of a text column giving ``struct<lang, score, bits, rejected>``.
 
     ``score`` is the language's share of belief among those learned,
-    ``rejected`` tells that the text is unlike all of them.
+    ``rejected`` tells that the text is unlike all of them.  Without models no
+    text has a known language.
     """
+    if models is None:
+        return lambda text: F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits"), F.lit(True).alias("rejected"))
     shared = spark.sparkContext.broadcast(models)
 
     @F.arrow_udf(RESULT)

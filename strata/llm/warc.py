@@ -35,6 +35,7 @@ LEAST_SHARED = 100
 ARCHIVE_BYTES = 64_000_000
 CHUNK = 1 << 16
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
+LENGTH = re.compile("[0-9]{1,18}")
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 WRITTEN = "path string, records long, bytes long"
 READ = ("path string, offset long, bytes long, problem string, checked boolean, record_id string, record_type string, target_uri string, "
@@ -107,7 +108,7 @@ def parsed(data: bytes) -> tuple[dict[str, str], bytes, str | None]:
         return {}, b"", "no version line"
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
     length = headers.get("content-length", "")
-    if not length.isdigit() or len(rest) < int(length) or rest[int(length) :].strip(b"\r\n"):
+    if not LENGTH.fullmatch(length) or len(rest) < int(length) or rest[int(length) :].strip(b"\r\n"):
         return headers, b"", "wrong length"
     block = rest[: int(length)]
     if checkable(headers):
@@ -150,10 +151,14 @@ def _plain_at(source: BinaryIO, offset: int) -> tuple[int, bytes, str | None]:
     while b"\r\n\r\n" not in head and len(head) < 16 * CHUNK and (chunk := source.read(CHUNK)):
         head += chunk
     begin = head.find(b"\r\n\r\n") + 4
-    length = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", head[:begin])
+    length = re.search(rb"(?i)\r\ncontent-length:\s*(\d{1,18})\s*\r", head[:begin])
     if begin < 4 or not length:
         return 0, b"", "no header"
     size = begin + int(length[1]) + 4
+    # A damaged length may claim any size; what the archive does not have is not asked for.
+    if offset + size > source.seek(0, 2):
+        return 0, b"", "wrong length"
+    source.seek(offset + len(head))
     data = head[:size] + (source.read(size - len(head)) if size > len(head) else b"")
     return size, data, None if data.endswith(b"\r\n\r\n") and len(data) == size else "wrong length"
 

@@ -35,6 +35,13 @@ def test_held_out_languages_are_recognised(spark, tongues):
     assert all(r["f"]["lang"] == r["lang"] and 0.5 < r["f"]["score"] <= 1 for r in found)
 
 
+def test_without_known_languages_every_text_is_unknown(spark, tongues, scratch):
+    for i, rows in enumerate((tongues.limit(0), tongues.withColumn("lang", F.lit(None).cast("string")).limit(3))):
+        rows.write.parquet(f"{scratch}/{i}/documents.parquet")
+        found = language_id.document_languages(spark, f"{scratch}/{i}").collect()
+        assert [(r["lang_pred"], r["score"]) for r in found] == [("und", 0.0)] * (3 * i)
+
+
 def test_texts_without_letters_have_no_language(spark, tongues):
     models = language_id.train(tongues)
     odd = spark.createDataFrame([(None,), ("",), ("12 - 3\n",), ("k",), ("KATOMI " * 200_000,)], "text string")

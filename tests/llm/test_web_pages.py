@@ -6,6 +6,7 @@ import base64
 import hashlib
 import io
 import random
+import re
 
 from strata.llm import host_trust, warc
 
@@ -81,3 +82,17 @@ def test_digests_of_other_writers_are_checked():
     whole = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Payload-Digest: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (digest, len(http), http)
     assert [x[2] for x in read(whole + whole.replace(b"page", b"pagf", 1) + whole)] == [True, False, True]
     assert warc.checkable(warc.parsed(whole)[0]) and not warc.checkable(warc.parsed(whole.replace(b"sha1:", b"other:"))[0])
+
+
+def test_damaged_lengths_do_not_stop_the_reader(spark, scratch):
+    # The lengths are damaged on purpose: they claim more than any memory holds, or are no numbers.
+    for length in (b"9" * 15, b"9" * 5000, "²".encode(), b""):
+        parts = records(3)
+        parts[1] = re.sub(rb"(?m)^(Content-Length: )\d+", lambda m: m[1] + length, parts[1], count=1)
+        for kind, held in (("plain", parts), ("packed", [warc.member(r) for r in parts])):
+            path = f"{scratch}/{kind}-{len(length)}.warc"
+            with open(path, "wb") as out:
+                out.write(b"".join(held))
+            found = warc.read_archives(spark.createDataFrame([(f"file://{path}",)], "path string")).orderBy("offset").collect()
+            assert [(r["record_id"], r["problem"] is None) for r in found] == [("0", True), (None, False), ("2", True)]
+            assert found[1]["bytes"] == len(held[1])

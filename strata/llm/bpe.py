@@ -31,7 +31,9 @@ from strata.sources.tables import read_table
 
 #: How the vocabulary's pre-tokenizer parts a text: contractions, words, numbers, other signs, white space.
 PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^{rest}]+|{S}+(?![^{space}])|{S}+"
+#: Results kept by each table of a task, and the longest piece that is kept; both bound its memory.
 REMEMBERED = 250_000
+LONGEST_KEPT = 64
 NEVER = 1 << 60
 
 
@@ -65,13 +67,15 @@ def piece_patterns() -> tuple[re.Pattern, regex.Pattern]:
 
 
 class Remembered(dict):
-    """Results of ``make`` by key; starts anew when it holds ``REMEMBERED`` of them."""
+    """Results of ``make`` by key; starts anew when it holds ``REMEMBERED`` of them.  Long strings are not kept."""
 
     def __init__(self, make: Callable):
         super().__init__()
         self.make = make
 
     def __missing__(self, key):
+        if isinstance(key, str) and len(key) > LONGEST_KEPT:
+            return self.make(key)
         if len(self) >= REMEMBERED:
             self.clear()
         self[key] = value = self.make(key)
@@ -129,7 +133,7 @@ class Tokenizer:
             tokens[model["vocab"][token]] = value
             if len(value) == 1 or model["vocab"][token] in halves:
                 self.ids[value.decode("latin-1")] = model["vocab"][token]
-                self.automaton.add_word(value.decode("latin-1"), len(value))
+                self.automaton.add_word(value.decode("latin-1"), (len(value), model["vocab"][token]))
         self.automaton.make_automaton()
         for token, i in self.added.items():
             tokens[i] = token.encode()
@@ -174,13 +178,15 @@ class Tokenizer:
 
     def _encode_piece(self, piece: str) -> bytes:
         text = piece.encode("utf-8", "surrogatepass").decode("latin-1")
-        reach, ids, sizes, compatible = self.automaton.longest_prefix, self.ids, self.sizes, self.compatible
+        if text in self.ids:
+            return self.packed[self.ids[text]]
+        longest = [-1] * len(text)
+        for end, (size, token) in self.automaton.iter(text):  # matches come by their ends, so the longest from a place comes last
+            longest[end + 1 - size] = token
+        sizes, compatible = self.sizes, self.compatible
         at, last, done, closed = 0, -1, [], set()
         while at < len(text):
-            rest = text[at:]
-            n = reach(rest)  # the automaton bounds the longest token here
-            while (token := ids.get(rest[:n])) is None:
-                n -= 1
+            token = longest[at]
             while token is None or at + sizes[token] in closed or last >= 0 and not compatible[last << 32 | token]:
                 if token is None:  # nothing leads on from here, so the token before it must give way
                     closed.add(at)

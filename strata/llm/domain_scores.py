@@ -8,6 +8,10 @@ whole corpus, so both models know the same vocabulary.  A document's score is
 the mean loss of its n-grams under the target model less that under the
 background model, in bits.  Lower scores are closer to the target.
 
+N-grams that make up a fixed share of all are so few that every task can hold
+their counts, and are scored where the text is read.  Only the rarer ones are
+exchanged to meet their counts, so none of those is in very many texts.
+
 A document's own n-grams are left out of its domain's counts when it is
 scored; else every text would look like the domain it was counted in.
 
@@ -24,18 +28,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.storage import written
-from strata.llm.text_arrays import byte_values, runs, slices, utf8, words
+from strata.llm.text_arrays import SortedHashes, byte_values, runs, slices, utf8, words
+from strata.operators.sizing import broadcast_if_small
 from strata.sources.tables import read_table
 
 SHARED = 0.5
 BLOCK_BYTES = 8_000_000
 BATCH_ROWS = 200_000
-GRAMS = "is_target boolean, gram long, total long, documents array<long>, counts array<int>"
+#: An n-gram is frequent if it makes up one part in this many of all; so there are no more frequent ones than this.
+MOST_FREQUENT = 200_000
+#: The domain whose counts hold a document's own n-grams.
+BACKGROUND, TARGET, NEITHER = 0, 1, 2
+GRAMS = "gram long, document long, n long, own int, target_loss double, background_loss double"
+GRAM_COLUMNS = ("gram", "document", "n", "own", "target_loss", "background_loss")
 
 _INSIDE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _VALUES = byte_values(bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode()))
@@ -49,50 +58,61 @@ class DomainCounts(NamedTuple):
     background: int
 
 
-def find_ngrams(docs: DataFrame) -> DataFrame:
-    """N-grams of ``(is_target, document, text)``: for each block of texts one row an n-gram, with the documents that have it.
+class FrequentCounts:
+    """Counts of the frequent n-grams, to look up many at a time."""
 
-    So an n-gram that every text has makes no more rows than there are blocks.
-    """
+    def __init__(self, rows: pa.Table):
+        gram, self.target, self.background = (rows.column(c).to_numpy() for c in ("gram", "target", "background"))
+        order = np.argsort(gram.view(np.uint64))
+        self.grams = SortedHashes(gram.view(np.uint64)[order])
+        self.target, self.background = self.target[order], self.background[order]
+
+
+def ngrams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each run ``(first, last + 1)`` of texts: its different n-grams by text, the text of each, and how often it has it."""
+    data, offsets = utf8(texts)
+    for first, last in slices(offsets, BLOCK_BYTES):
+        found = words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], _INSIDE, _VALUES)
+        if not len(found.key):
+            continue
+        inside = found.text[1:] == found.text[:-1]
+        gram = np.concatenate([found.key, runs(found.key, 2)[inside]])
+        text = np.concatenate([found.text, found.text[1:][inside]])
+        order = np.argsort(gram, kind="stable")  # texts stay in order
+        gram, text = gram[order], text[order]
+        at = np.flatnonzero(np.append(True, (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])))
+        yield first, last, gram[at], text[at], np.diff(np.append(at, len(gram)))
+
+
+def batches_of(*columns: np.ndarray | pa.Array, names: tuple[str, ...] = GRAM_COLUMNS) -> Iterator[pa.RecordBatch]:
+    rows = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+    for i in range(0, len(rows), BATCH_ROWS):
+        yield rows.slice(i, BATCH_ROWS)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def count_ngrams(docs: DataFrame) -> DataFrame:
+    """``(gram, target, background)`` of texts ``(is_target, text)``; each block of texts is summed where it is read."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for is_target in pc.unique(batch.column(0)).to_pylist():
-                mine = batch.filter(pc.equal(batch.column(0), is_target))
-                documents = mine.column(1).to_numpy()
-                data, offsets = utf8(mine.column(2))
-                for first, last in slices(offsets, BLOCK_BYTES):
-                    found = words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], _INSIDE, _VALUES)
-                    if not len(found.key):
-                        continue
-                    inside = found.text[1:] == found.text[:-1]
-                    gram = np.concatenate([found.key, runs(found.key, 2)[inside]])
-                    text = np.concatenate([found.text, found.text[1:][inside]])
-                    order = np.argsort(gram, kind="stable")  # texts stay in order
-                    gram, text = gram[order], text[order]
-                    at = np.flatnonzero(np.append(True, (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])))
-                    n = np.diff(np.append(at, len(gram)))
-                    gram, text = gram[at], text[at]
-                    start = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
-                    bounds = pa.array(np.append(start, len(gram)), pa.int32())
-                    rows = pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(start), is_target)), pa.array(gram[start].view(np.int64)), pa.array(np.add.reduceat(n, start), pa.int64()),
-                        pa.ListArray.from_arrays(bounds, pa.array(documents[first:last][text])), pa.ListArray.from_arrays(bounds, pa.array(n, pa.int32())),
-                    ], ["is_target", "gram", "total", "documents", "counts"])
-                    for i in range(0, len(start), BATCH_ROWS):
-                        yield rows.slice(i, BATCH_ROWS)
-
-    return docs.select("is_target", "document", "text").mapInArrow(find, GRAMS)
+            is_target = batch.column(0).to_numpy(zero_copy_only=False).astype(bool)
+            for first, last, gram, text, n in ngrams(batch.column(1)):
+                start = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+                total, target = np.add.reduceat(n, start), np.add.reduceat(n * is_target[first:last][text], start)
+                yield from batches_of(gram[start].view(np.int64), target, total - target, names=("gram", "target", "background"))
+
+    counts = docs.select("is_target", "text").mapInArrow(count, "gram long, target long, background long")
+    return counts.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
 
 
 def train_models(docs: DataFrame, text: str, is_target: str) -> DomainCounts | None:
     """The n-gram counts of all texts; None if one of the domains has nothing to learn from."""
-    rows = docs.select(F.coalesce(F.col(is_target), F.lit(False)).alias("is_target"), F.lit(0).cast("long").alias("document"), F.col(text).alias("text"))
-    within = lambda domain: F.sum(F.when(domain, F.col("total")).otherwise(0))
-    counts = find_ngrams(rows).groupBy("gram").agg(within(F.col("is_target")).alias("target"), within(~F.col("is_target")).alias("background"))
-    counts = written(counts, "domain counts")
-    target, background = counts.agg(F.sum("target"), F.sum("background")).first()
-    return DomainCounts(counts.where("target + background > 1"), target, background) if target and background else None
+    rows = docs.select(F.coalesce(F.col(is_target), F.lit(False)).alias("is_target"), F.col(text).alias("text"))
+    totals = Observation()
+    counts = count_ngrams(rows).observe(totals, F.sum("target").alias("target"), F.sum("background").alias("background"))
+    table = written(counts.where("target + background > 1"), "domain counts")
+    target, background = totals.get["target"], totals.get["background"]
+    return DomainCounts(table, target, background) if target and background else None
 
 
 def score_domains(docs: DataFrame, models: DomainCounts | None, key: str, text: str, is_target: DataFrame | None = None) -> DataFrame:
@@ -105,34 +125,57 @@ def score_domains(docs: DataFrame, models: DomainCounts | None, key: str, text:
     if models is None:
         none = F.lit(None).cast("double")
         return docs.select(key, none.alias("target_bits"), none.alias("background_bits"), none.alias("difference"))
-    document = F.xxhash64(key, text)
-    grams = find_ngrams(docs.select(F.lit(False).alias("is_target"), document.alias("document"), F.col(text).alias("text")))
-    seen = grams.join(models.table, "gram", "left").select(
-        F.coalesce("target", F.lit(0)).alias("target"), F.coalesce("background", F.lit(0)).alias("background"),
-        F.inline(F.arrays_zip("documents", "counts")).alias("document", "n"))
-    shared = SHARED * F.greatest(F.col("target") + F.col("background"), F.lit(1)) / (models.target + models.background)
-
-    def loss(domain: str, own: Column) -> Column:
-        share = F.greatest(F.col(domain) - own, F.lit(0)) / getattr(models, domain)
-        return F.sum(-F.col("n") * F.log2((1 - SHARED) * share + shared)) / F.sum("n")
-
-    domains = ("target", "background")
-    losses = seen.groupBy("document").agg(*[loss(d, own).alias(f"{d}_{name}") for d in domains for name, own in (("all", F.lit(0)), ("others", F.col("n")))])
-    rows = docs.select(F.col(key).alias("key"), document.alias("document"))
+    sizes = {"target": models.target, "background": models.background}
+    total = models.target + models.background
+    often = (F.col("target") + F.col("background")) * MOST_FREQUENT >= total
+    frequent = docs.sparkSession.sparkContext.broadcast(FrequentCounts(models.table.where(often).toArrow()))
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("document"), F.col(text).alias("text"))
     if is_target is None:
-        rows = rows.withColumn("own", F.lit(None).cast("string"))
+        rows = rows.withColumn("own", F.lit(NEITHER))
     else:
-        good = is_target.select(F.col(key).alias("key"), F.lit("target").alias("own")).distinct()
-        rows = rows.join(good, "key", "left").withColumn("own", F.coalesce("own", F.lit("background")))
-    bits = {d: F.when(F.col("own") == d, F.col(f"{d}_others")).otherwise(F.col(f"{d}_all")) for d in domains}
-    return rows.join(losses, "document", "left").select(
-        F.col("key").alias(key), bits["target"].alias("target_bits"), bits["background"].alias("background_bits"), (bits["target"] - bits["background"]).alias("difference"))
+        good = broadcast_if_small(is_target.select(F.col(key).alias("key"), F.lit(TARGET).alias("own")).distinct())
+        rows = rows.join(good, "key", "left").withColumn("own", F.coalesce("own", F.lit(BACKGROUND)))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each document a row with the losses of its frequent n-grams, and a row for each of the others."""
+        known = frequent.value
+        for batch in batches:
+            documents, owners = (batch.column(i).to_numpy() for i in range(2))
+            for first, last, gram, text, n in ngrams(batch.column(2)):
+                document, own = documents[first:last], owners[first:last]
+                at, listed = known.grams.find(gram)
+                at, of, times = at[listed], text[listed], n[listed]
+                shared = SHARED * (known.target[at] + known.background[at]) / total
+                losses = []
+                for domain, count, mine in (("target", known.target, TARGET), ("background", known.background, BACKGROUND)):
+                    share = np.maximum(count[at] - times * (own[of] == mine), 0) / sizes[domain]
+                    losses.append(np.bincount(of, -times * np.log2((1 - SHARED) * share + shared), last - first))
+                size = np.bincount(of, times, last - first).astype(np.int64)
+                some = size > 0
+                # These rows meet no counts; their documents' ids spread them over the tasks.
+                yield from batches_of(document[some], document[some], size[some], own[some], *[x[some] for x in losses])
+                rare, of = gram[~listed].view(np.int64), text[~listed]
+                none = pa.nulls(len(rare), pa.float64())
+                yield from batches_of(rare, document[of], n[~listed], own[of], none, none)
+
+    grams = rows.select("document", "own", "text").mapInArrow(split, GRAMS)
+    seen = grams.join(models.table, "gram", "left")
+    listed = {d: F.coalesce(d, F.lit(0)) for d in sizes}
+    shared = SHARED * F.greatest(listed["target"] + listed["background"], F.lit(1)) / total
+
+    def loss(domain: str, mine: int) -> Column:
+        others = listed[domain] - F.when(F.col("own") == mine, F.col("n")).otherwise(0)
+        bits = -F.col("n") * F.log2((1 - SHARED) * F.greatest(others, F.lit(0)) / sizes[domain] + shared)
+        return (F.sum(F.coalesce(f"{domain}_loss", bits)) / F.sum("n")).alias(f"{domain}_bits")
+
+    losses = seen.groupBy("document").agg(loss("target", TARGET), loss("background", BACKGROUND))
+    return rows.select("key", "document").join(losses, "document", "left").select(
+        F.col("key").alias(key), "target_bits", "background_bits", (F.col("target_bits") - F.col("background_bits")).alias("difference"))
 
 
 def document_domain_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score of every document against the texts labelled as good and not toxic."""
     docs = read_table(spark, source_dir, "documents")
     good = read_table(spark, source_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
-    # Labels grow with the documents, so they are merged rather than sent to every executor.
-    models = train_models(docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left"), "text", "good")
+    models = train_models(docs.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left"), "text", "good")
     return score_domains(docs, models, "doc_id", "text", good)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
+from math import log2
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +109,38 @@ def test_domains_of_equal_spelling_differ_in_wording(spark):
     assert all((r["difference"] < 0) == (r["doc_id"] in good) for r in found if r["difference"] is not None)
 
 
+@pytest.mark.parametrize("most_frequent", [1, 30, 200_000])
+def test_domain_scores_equal_brute_force(spark, monkeypatch, most_frequent):
+    monkeypatch.setattr(domain_scores, "MOST_FREQUENT", most_frequent)
+    rnd = random.Random(10)
+    texts = [None, "", "...", "once", "Ünd ünd AND and"] + [" ".join(rnd.choice("abcdefghij") * rnd.randint(1, 3) for _ in range(rnd.randint(1, 40))) for _ in range(60)]
+    rows = [(i, t, True if i % 3 == 0 else None) for i, t in enumerate(texts)]
+    grams, counts = [], {True: Counter(), None: Counter()}
+    for _, t, good in rows:
+        w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+        grams.append(Counter([(x,) for x in w] + list(zip(w, w[1:]))))
+        counts[good].update(grams[-1])
+    size = {d: sum(c.values()) for d, c in counts.items()}
+
+    def bits(found: Counter, domain: bool | None, own: bool) -> float:
+        total = 0.0
+        for g, n in found.items():
+            share = (counts[domain][g] - n * own) / size[domain]
+            total -= n * log2(0.5 * share + 0.5 * (counts[True][g] + counts[None][g]) / sum(size.values()))
+        return total / sum(found.values())
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean").withColumn("document", F.lit("clash")).withColumn("own", F.lit("clash"))
+    found = domain_scores.score_domains(docs, domain_scores.train_models(docs, "text", "good"), "doc_id", "text", docs.where("good")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        _, _, good = rows[r["doc_id"]]
+        if grams[r["doc_id"]]:
+            want = [bits(grams[r["doc_id"]], d, d == good) for d in (True, None)]
+            assert [r["target_bits"], r["background_bits"], r["difference"]] == pytest.approx([*want, want[0] - want[1]])
+        else:
+            assert r["difference"] is None
+
+
 def test_domain_without_texts_gives_no_scores(spark):
     docs = spark.createDataFrame([(1, "text"), (2, None)], "doc_id long, text string").withColumn("good", F.lit(None).cast("boolean"))
     rows = domain_scores.score_domains(docs, domain_scores.train_models(docs, "text", "good"), "doc_id", "text").collect()

@@ -15,6 +15,8 @@ A null text has no secrets; a null owner is an owner of its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,32 @@ FEW_COPIES, MOST_COPIES = 3, 20
 #: Kind of candidates within plain secrets, which are counted but not reported again.
 COVERED = 4
 MASK = "[SECRET]"
+PLACED = "struct<start: int, end: int, value: string>"
+SPAN = "struct<start: int, kind: int, end: int, value: string>"
+#: Elements gathered at a time, and characters of a block of text.
+PART, BLOCK = 256, 1024
+
+
+def running(rows: Column, first: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """What ``step`` gives for each element: it takes a state and an element and returns the next state and a ``kind``.
+
+    Appending to an array copies it, so results are gathered ``PART`` at a time.
+    """
+
+    def within(state: Column, part: Column) -> Column:
+        def append(s: Column, x: Column) -> Column:
+            state, value = step(s["state"], x)
+            return F.struct(state.alias("state"), F.concat(s["out"], F.array(value)).alias("out"))
+
+        return F.aggregate(part, F.struct(state.alias("state"), F.expr(f"cast(array() as array<{kind}>)").alias("out")), append)
+
+    def parted(r: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.floor(F.size(r) / PART).cast("int")), lambda i: F.slice(r, i * PART + 1, F.lit(PART)))
+        start = F.struct(first.alias("state"), F.expr(f"cast(array() as array<array<{kind}>>)").alias("out"))
+        return F.aggregate(parts, start, lambda s, part: bound(within(s["state"], part), lambda w: F.struct(
+            w["state"].alias("state"), F.concat(s["out"], F.array(w["out"])).alias("out"))), lambda s: F.flatten(s["out"]))
+
+    return bound(rows, parted)
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -46,30 +74,46 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     def placed(found: Column) -> Column:
         gaps = F.transform(F.split(text, pattern, -1), F.length)
         values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-        none = F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)")
+        none = F.expr(f"cast(array() as array<{PLACED}>)")
 
-        def step(s: Column, x: Column) -> Column:
-            start = s["at"] + x["gap"]
+        def step(at: Column, x: Column) -> tuple[Column, Column]:
+            start = at + x["gap"]
             end = start + F.length(x["whole"])
-            return F.struct(end.alias("at"), F.concat(s["out"], F.array(F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value")))).alias("out"))
+            return end, F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"))
 
         rows = F.zip_with(F.arrays_zip(found.alias("whole"), values.alias("value")), F.slice(gaps, F.lit(1), F.size(found)),
                           lambda m, g: F.struct(g.alias("gap"), m["whole"].alias("whole"), m["value"].alias("value")))
-        return F.when(F.size(found) > 0, F.aggregate(rows, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda s: s["out"])).otherwise(none)
+        return F.when(F.size(found) > 0, running(rows, F.lit(0), step, PLACED)).otherwise(none)
 
     return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
 
+def covered(spans: Column) -> Column:
+    """The spans, in order, with kind ``COVERED`` for candidates that overlap a plain secret.
+
+    One pass forward knows how far the plain secrets before a span reach, one
+    backward where the next one starts.
+    """
+    candidate = lambda x: x["kind"] >= 3
+
+    def mark(x: Column, overlaps: Column) -> Column:
+        kind = F.when(candidate(x) & overlaps, F.lit(COVERED)).otherwise(x["kind"])
+        return F.struct(x["start"].alias("start"), kind.alias("kind"), x["end"].alias("end"), x["value"].alias("value"))
+
+    before = lambda reach, x: (F.when(candidate(x), reach).otherwise(F.greatest(reach, x["end"])), mark(x, reach > x["start"]))
+    after = lambda start, x: (F.when(candidate(x), start).otherwise(x["start"]), mark(x, start < x["end"]))
+    forward = running(spans, F.lit(0), before, SPAN)
+    return F.reverse(running(F.reverse(forward), F.lit(2**31 - 1), after, SPAN))
+
+
 def scan(text: Column) -> Column:
     """All plain secrets and candidates of a text, by place and then kind."""
     t = F.coalesce(text, F.lit(""))
     kind = lambda found, k: F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(k).alias("kind"), m["end"].alias("end"), m["value"].alias("value")))
     assigned = F.filter(matches(t, ASSIGN, 2), lambda m: F.length(m["value"]) >= LEAST_VALUE)
     mixed = F.filter(matches(t, MIXED), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[a-z]") & m["value"].rlike("[A-Z]"))
-    plain = F.concat(kind(assigned, 0), kind(matches(t, ACCESS), 1), kind(matches(t, HEX), 2))
-    covered = lambda p, m: F.exists(p, lambda x: (x["start"] < m["end"]) & (m["start"] < x["end"]))
-    candidates = lambda p: F.concat(kind(F.filter(mixed, lambda m: ~covered(p, m)), 3), kind(F.filter(mixed, lambda m: covered(p, m)), COVERED))
-    return F.array_sort(bound(plain, lambda p: F.concat(p, candidates(p))))
+    found = F.array_sort(F.concat(kind(assigned, 0), kind(matches(t, ACCESS), 1), kind(matches(t, HEX), 2), kind(mixed, 3)))
+    return bound(found, lambda x: F.when(F.exists(x, lambda s: s["kind"] == 3), covered(x)).otherwise(x))
 
 
 def ownership(found: DataFrame) -> DataFrame:
@@ -99,16 +143,29 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with every span, and what overlaps it, replaced by ``MASK``."""
+    """The text with every span, and what overlaps it, replaced by ``MASK``.
+
+    What stays is cut from blocks of the text, as finding a place in a text
+    takes a walk from its start.
+    """
+
+    def cut(blocks: Column) -> Callable[[Column], Column]:
+        def piece(k: Column, i: Column) -> Column:
+            start = F.greatest(k["start"] - i * BLOCK, F.lit(0))
+            return F.substring(F.get(blocks, i), start + 1, F.least(k["end"] - i * BLOCK, F.lit(BLOCK)) - start)
+
+        block = lambda at: F.floor(at / BLOCK).cast("int")
+        return lambda k: F.array_join(F.transform(F.sequence(block(k["start"]), block(k["end"])), lambda i: piece(k, i)), "")
 
-    def step(s: Column, x: Column) -> Column:
-        fresh = x["start"] >= s["at"]
-        return F.struct(
-            F.greatest(s["at"], x["end"]).alias("at"),
-            F.when(fresh, F.concat(s["out"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(MASK))).otherwise(s["out"]).alias("out"))
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        kept = F.when(x["start"] >= at, F.struct(at.alias("start"), x["start"].alias("end")))
+        return F.greatest(at, x["end"]), kept
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))).otherwise(text)
+    end = F.struct(F.length(text).alias("start"), F.length(text).alias("end"))
+    places = F.concat(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))), F.array(end))
+    kept = F.filter(running(places, F.lit(0), step, "struct<start: int, end: int>"), lambda k: k.isNotNull())
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, bound(blocks, lambda b: F.array_join(F.transform(kept, cut(b)), MASK))).otherwise(text)
 
 
 def mask_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:

@@ -9,7 +9,8 @@ vocabulary can match, so only those are sorted.
 Words are runs of digits, letters and non-ASCII characters; A-Z count as a-z.
 A match has at least ``WINDOW`` words, or all of an item that has fewer.  A
 null or a text without words matches nothing.  Items that share an id count
-as one.
+as one.  Where an item repeats a window, matches go by the first place of it,
+so a text has at most one match for each of its words and items.
 """
 
 from __future__ import annotations
@@ -77,9 +78,14 @@ class TestSuffixes:
         left = size[found.text] - place
         long = (left >= WINDOW) | (place == 0)
         at = np.flatnonzero(long)
+        size = np.minimum(left[at], WINDOW)
+        low = prefix_keys(ids, at, size)
+        order = np.lexsort((at, np.unique(low, return_inverse=True)[1], found.text[at]))  # a short item is its only window
+        first = np.ones(len(at), bool)
+        first[1:] = (low[order][1:] != low[order][:-1]) | (np.diff(found.text[at][order]) != 0)
+        some = np.sort(order[first])
+        at, self.size, self.low = at[some], size[some], low[some]
         self.item, self.place = found.text[at], place[at]
-        self.size = np.minimum(left[at], WINDOW)
-        self.low = prefix_keys(ids, at, self.size)
         high = self.low.copy().view(np.uint8).reshape(-1, 4 * WINDOW)
         high[np.arange(4 * WINDOW)[None, :] >= 4 * self.size[:, None]] = 255
         self.high = high.view(f"S{4 * WINDOW}").ravel()

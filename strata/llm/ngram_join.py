@@ -34,7 +34,8 @@ THRESHOLD = 0.8
 TOLERANCE = 1e-6
 BANDS, ROWS = 32, 6
 STEP = 16
-PART_BYTES = 4_000_000
+#: Most bytes and texts of a family that are compared at once; the memory for a comparison grows with the square of the second.
+PART_BYTES, PART_TEXTS = 4_000_000, 1_000
 ROW = "_document_row"
 SKETCH = "struct<copy: string, shingles: int, bands: array<bigint>, minhash: binary>"
 
@@ -154,13 +155,13 @@ def compare(members: pd.DataFrame, threshold: float, least: dict[int, int], cros
     n, ids, copies = len(members), members["id"].to_numpy(), members["copies"].to_numpy()
     low = np.frombuffer(b"".join(members["minhash"]), np.uint32).reshape(n, -1)
     maybe = np.zeros((n, n), bool)
-    for i in range(0, n, 256):
-        for j in range(i, n, 256):  # the matrix is symmetric
-            maybe[i : i + 256, j : j + 256] = likely_pairs(low[i : i + 256], low[j : j + 256], least)
+    one = members["part"].to_numpy() == members["low"].to_numpy()
+    rows, columns = np.flatnonzero(one), np.flatnonzero(~one) if crossing else np.arange(n)
+    for i in range(0, len(rows), 256):
+        for j in range(0 if crossing else i, len(columns), 256):  # the matrix is symmetric
+            a, b = rows[i : i + 256], columns[j : j + 256]
+            maybe[np.ix_(a, b)] = likely_pairs(low[a], low[b], least)
     maybe |= maybe.T
-    if crossing:
-        part = members["part"].to_numpy()
-        maybe &= part[:, None] != part[None, :]
     np.fill_diagonal(maybe, False)
     some = np.flatnonzero(maybe.any(axis=1))
     links, root = np.zeros(n, np.int64), np.arange(n)
@@ -213,9 +214,9 @@ def classified(docs: DataFrame, key: str, text: str, threshold: float = THRESHOL
 
     members = families.withColumnRenamed("id", "row").join(firsts, "row").join(sketched.select("row", "bytes", "minhash"), "row")
     members = written(members.join(docs.select("row", "text"), "row").withColumnRenamed("row", "id"), "members")
-    sizes = members.groupBy("component").agg(F.sum("bytes").alias("bytes"))
+    sizes = members.groupBy("component").agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("texts"))
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    parts = sizes.select("component", F.ceil(F.col("bytes") / PART_BYTES).cast("int").alias("parts"))
+    parts = sizes.select("component", F.ceil(F.greatest(F.col("bytes") / PART_BYTES, F.col("texts") / PART_TEXTS)).cast("int").alias("parts"))
     units = members.join(parts, "component").withColumns({
         "part": F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"),
         "unit": F.when(F.col("parts") > 1, F.xxhash64("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(total // PART_BYTES + 1))),

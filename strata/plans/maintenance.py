@@ -13,7 +13,7 @@ from strata.functions.bronze_columns import FILE_PATH, INGEST_DATE, INGEST_TS, p
 from strata.functions.columns import col
 from strata.operators import dedupe, storage
 from strata.operators.sinks import as_schema, qualified, write_table
-from strata.session import new_database, new_run_dir, local_frame
+from strata.session import new_database, new_run_dir, local_frame, stored
 from strata.sources import tables as src
 
 
@@ -60,7 +60,8 @@ def compared_rows(before: DataFrame, after: DataFrame) -> DataFrame:
 def idempotent_append(spark: SparkSession, source_dir: str, first_cutoff: str = "2024-01-01") -> DataFrame:
     """Three appends (early rows, all rows, all rows again) that add each payload once."""
     df = src.read_table(spark, source_dir, src.FACT_INTERNET)
-    hashed = dedupe.with_record_hash(df, payload_columns(df))
+    # Every batch is read several times; its hashes, which cost more than reading it, are computed once.
+    hashed = stored(dedupe.with_record_hash(df, payload_columns(df)), "hashed")
     run = new_run_dir(spark, "append")
     db = new_database(spark, "bronze", run)
     name = qualified(db, src.FACT_INTERNET)

@@ -87,3 +87,25 @@ def test_only_unseen_rows_are_appended_without_shuffling_the_table(spark, monkey
         assert storage.held_hashes(batch, table, "_input_record_hash").count() < 40
         plan = storage.held_hashes(batch, table, "_input_record_hash")._jdf.queryExecution().executedPlan().toString()
         assert "hashpartitioning(_seen" not in plan and "BroadcastHashJoin" in plan
+
+
+def hashes_in_plans(monkeypatch) -> list[bool]:
+    """For each batch whose new rows are looked for from now on: whether reading it computes its hashes again."""
+    from strata.operators import storage
+
+    again, look = [], storage.new_rows_only
+
+    def noted(batch, *args, **kwargs):
+        again.append("sha" in batch._jdf.queryExecution().executedPlan().toString().lower())
+        return look(batch, *args, **kwargs)
+
+    monkeypatch.setattr(storage, "new_rows_only", noted)
+    return again
+
+
+def test_repeated_appends_hash_their_rows_once(spark, small_dir, monkeypatch):
+    from strata.plans import maintenance
+
+    again = hashes_in_plans(monkeypatch)
+    maintenance.idempotent_append(spark, small_dir).collect()
+    assert again == [False, False, False]

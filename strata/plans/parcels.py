@@ -19,6 +19,7 @@ from strata.operators import dedupe, storage
 from strata.operators.sinks import append_with_new_columns, as_schema, qualified
 from strata.plans import bronze
 from strata.plans.refresh import LANDED, RELPATH, latest_arrivals
+from strata.session import stored
 from strata.sources import files
 
 BRONZE, ARRIVALS = "parcels", "parcel_arrivals"
@@ -44,10 +45,11 @@ def load_deliveries(spark: SparkSession, paths: list[str], database: str, locati
     records, _ = bronze.bronze_records(spark, plan)
     if records is None:
         return
+    records = stored(records, BRONZE)  # read several times below, while its files are parsed and hashed once
     name = qualified(database, BRONZE)
-    stored = spark.table(name) if spark.catalog.tableExists(name) else None
+    held = spark.table(name) if spark.catalog.tableExists(name) else None
     storage.record_arrivals(records, qualified(database, ARRIVALS), f"{location}/{ARRIVALS}")
-    append_with_new_columns(storage.new_rows_only(records, stored), name, f"{location}/{BRONZE}")
+    append_with_new_columns(storage.new_rows_only(records, held), name, f"{location}/{BRONZE}")
 
 
 def current_parcels(records: DataFrame, arrivals: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -141,6 +141,32 @@ def test_domain_scores_equal_brute_force(spark, monkeypatch, most_frequent):
             assert r["difference"] is None
 
 
+def test_domain_scores_take_little_disk(spark, monkeypatch):
+    monkeypatch.setattr(domain_scores, "MOST_FREQUENT", 1)  # every n-gram has to meet its counts
+    rnd = random.Random(12)
+    vocabulary = ["".join(rnd.choice("abcdefgh") for _ in range(3)) for _ in range(100)]
+    rows = [(i, " ".join(rnd.choice(vocabulary) for _ in range(500)), i % 2 == 0) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    scores = domain_scores.score_domains(docs, domain_scores.train_models(docs, "text", "good"), "doc_id", "text", docs.where("good"))
+
+    def exchanged() -> int:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(f.length() for f in map(files.apply, range(files.size())) if f.getName().endswith(".data"))
+
+    # What is exchanged stays to be measured, and the counts are as if there were too many to broadcast.
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        before = exchanged()
+        assert scores.where("difference is not null").count() == len(rows)
+        assert 0 < exchanged() - before < 2 * sum(len(text) for _, text, _ in rows)
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
 def test_domain_without_texts_gives_no_scores(spark):
     docs = spark.createDataFrame([(1, "text"), (2, None)], "doc_id long, text string").withColumn("good", F.lit(None).cast("boolean"))
     rows = domain_scores.score_domains(docs, domain_scores.train_models(docs, "text", "good"), "doc_id", "text").collect()
